@@ -82,14 +82,40 @@ def eligibility_tests(crit: Eligibility) -> list[tuple[str, object]]:
     return tests
 
 
-def select_cohort(joined: DataFrame, cases: DataFrame, crit: Eligibility = Eligibility()) -> DataFrame:
-    """Eligible stays of case admissions, one row per stay; every qualifying stay of a patient is kept."""
+def select_cohort(joined: DataFrame, cases: DataFrame, crit: Eligibility = Eligibility(),
+                  strict_times: tuple[str, ...] = ()) -> DataFrame:
+    """Eligible stays of case admissions, one row per stay; every qualifying stay of a patient is kept.
+
+    Columns named in ``strict_times`` hold time text that is parsed strictly after the eligibility
+    tests: bad text on an eligible stay fails the job, bad text on an excluded stay is never read.
+    """
     rows = joined.join(cases.select("hadm_id"), "hadm_id", "left_semi")
     for _, test in eligibility_tests(crit):
         rows = rows.where(test)
+    if strict_times:
+        rows = parse_times_strictly(rows, strict_times)
     return keep_first(rows, "stay_id", STAY_SURVIVOR_ORDER)
 
 
+# Time columns of a cohort row: ICU admission and discharge, hospital admission, discharge and death.
+COHORT_TIME_COLUMNS = ("intime", "outtime", "admittime", "dischtime", "deathtime")
+
+
+def parse_times_strictly(df: DataFrame, columns: tuple[str, ...] = COHORT_TIME_COLUMNS) -> DataFrame:
+    """Parse ISO time text; non-null text that does not parse raises an error naming the column and text."""
+    wanted = set(columns)
+    out = []
+    for c in df.columns:
+        if c in wanted:
+            parsed = F.col(c).try_cast("timestamp_ntz")
+            bad = F.col(c).isNotNull() & parsed.isNull()
+            out.append(F.when(bad, F.raise_error(F.concat(F.lit(f"unparsable {c}: "), F.col(c).cast("string"))))
+                       .otherwise(parsed).cast("timestamp_ntz").alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)
+
+
 def cohort_exclusions(icustays: DataFrame, joined: DataFrame, cases: DataFrame, crit: Eligibility = Eligibility()) -> DataFrame:
     """Stays remaining after each eligibility step, counted on distinct stay_id."""
     marked = joined.join(cases.select("hadm_id").withColumn("_case", F.lit(True)), "hadm_id", "left")
