@@ -21,7 +21,10 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
 }
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": "", "mode": "FAILFAST"}
+# A quoted empty field is read as this marker and turned back into empty text, so that empty
+# text and a missing value stay distinct through the round trip.
+EMPTY_MARK = "\u0001"
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": EMPTY_MARK, "mode": "FAILFAST"}
 STAGES = ("preprocessing", "filtered")
 
 
@@ -58,7 +61,14 @@ def write_study_output(dataset: DataFrame, summary: DataFrame, root: str, prepro
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written dataset back by column name and cast to ``schema``; text is taken as written."""
     raw = spark.read.options(**READ_OPTIONS).csv(path)
-    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def col(f: T.StructField):
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            return F.when(c == F.lit(EMPTY_MARK), F.lit("")).otherwise(c).alias(f.name)
+        return c.cast(f.dataType).alias(f.name)
+
+    return raw.select(*[col(f) for f in schema.fields])
 
 
 def read_summary(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
