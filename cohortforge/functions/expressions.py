@@ -57,14 +57,30 @@ def lenient_timestamp(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Exact seconds from start to end, fraction included, for timestamps without time zone.
+
+    The difference of two such timestamps is a day-time interval, which involves no time zone, so
+    no daylight-saving shift can enter whatever the session's time zone is.
+    """
+    iv = end - start
+
+    def part(unit: str) -> Column:
+        return F.extract(F.lit(unit), iv).cast("double")
+
+    return part("DAY") * 86_400 + part("HOUR") * 3_600 + part("MINUTE") * 60 + part("SECOND")
+
+
 def days_between(start: Column, end: Column) -> Column:
     """Fractional days from start to end (negative when end precedes start), free of time zones."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(86_400_000_000.0)
+    return seconds_between(start, end) / F.lit(86_400.0)
 
 
 def hours_after(ts: Column, hours: float) -> Column:
     """Timestamp plus an exact number of hours, with no calendar or time-zone adjustment."""
-    return F.timestamp_add("MICROSECOND", F.lit(int(round(hours * 3_600_000_000))), ts)
+    whole = int(hours)
+    rest = round((hours - whole) * 3600, 6)
+    return ts + F.make_dt_interval(hours=F.lit(whole), secs=F.lit(rest).cast("decimal(18,6)"))
 
 
 def nulls_last_key(c: Column) -> list[Column]:

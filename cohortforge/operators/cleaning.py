@@ -85,9 +85,19 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.inline(cells)).where(is_present(F.col("value")))
 
 
-def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
+# Up to this many rows, one aggregate of Spark's exact ``median`` is used: its merge buffer holds at
+# most this many values per column in the final task, a few tens of megabytes.
+SINGLE_PASS_MEDIAN_ROWS = 250_000
+
+
+def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000, n_rows: int | None = None,
+                  single_pass_rows: int = SINGLE_PASS_MEDIAN_ROWS) -> DataFrame:
     """(column_name, median_value): exact medians, the mean of the two middle values for an even count.
 
+    When ``n_rows`` (the table's row count, if known) is at most ``single_pass_rows``, one aggregate
+    of Spark's exact median answers. Otherwise, and when the count is unknown, the distributed
+    selection below runs.
+
     Distributed selection without funnelling a column through one task:
       1. per column, the count n and approximate quantiles just below and above the middle
          (rank error at most n/accuracy), which bracket the middle ranks;
@@ -101,6 +111,11 @@ def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000) ->
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")
     if not columns:
         return names.withColumn("median_value", F.lit(None).cast("double"))
+    if n_rows is not None and n_rows <= single_pass_rows:
+        row = df.agg(*[F.median(null_if_nan(F.col(_q(c)).cast("double"))).alias(c) for c in columns])
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).cast("double").alias("median_value"))
+                          for c in columns])
+        return row.select(F.inline(cells))
     vals = _long_values(df, columns)
     eps = 1.0 / accuracy
     stats = vals.groupBy("column_name").agg(

@@ -54,9 +54,10 @@ def deduplicate_stays(icustays: DataFrame) -> DataFrame:
 def join_stays(icustays: DataFrame, admissions: DataFrame, patients: DataFrame) -> DataFrame:
     """ICU stays paired with their admission (same subject and admission) and, where present, patient.
 
-    Exact copies in the inputs are collapsed before the joins so they cannot multiply rows.
+    Copies of admission and patient rows are collapsed before the joins so they cannot multiply
+    stay rows; copies of stay rows are left to the per-stay survivor rule (or a final distinct).
     """
-    stays = icustays.select(*[c for c in STAY_COLUMNS if c in icustays.columns]).distinct()
+    stays = icustays.select(*[c for c in STAY_COLUMNS if c in icustays.columns])
     adm = admissions.select("subject_id", "hadm_id", *[c for c in ADMISSION_COLUMNS if c in admissions.columns]).distinct()
     pat = patients.select("subject_id", *[c for c in PATIENT_COLUMNS if c in patients.columns]).distinct()
     return stays.join(adm, ["subject_id", "hadm_id"], "inner").join(pat, "subject_id", "left")
@@ -144,13 +145,17 @@ def cohort_exclusions(icustays: DataFrame, joined: DataFrame, cases: DataFrame,
     )
 
 
+def duration_columns() -> dict:
+    """ICU and hospital length of stay in fractional days, and the constant case flag."""
+    return {
+        "icu_los_days": F.col("los"),
+        "hospital_los_days": days_between(F.col("admittime"), F.col("dischtime")),
+        "sepsis_flag": F.lit(1).cast("long"),
+    }
+
+
 def stay_durations(cohort: DataFrame) -> DataFrame:
-    return cohort.select(
-        "stay_id",
-        F.col("los").alias("icu_los_days"),
-        days_between(F.col("admittime"), F.col("dischtime")).alias("hospital_los_days"),
-        F.lit(1).cast("long").alias("sepsis_flag"),
-    )
+    return cohort.select("stay_id", *[c.alias(n) for n, c in duration_columns().items()])
 
 
 def window_bounds(cohort: DataFrame, hours: float = 24) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions import hours_after, is_present
+from cohortforge.functions.expressions import seconds_between
 
 
 @dataclass(frozen=True)
@@ -85,8 +86,8 @@ def window_extremes(in_window: DataFrame) -> DataFrame:
 
 def hourly_means(in_window: DataFrame, hours: int = 24) -> DataFrame:
     """Mean per whole hour since window start, 0 .. hours-1; a value at the window end joins the last hour."""
-    elapsed = F.timestamp_diff("MICROSECOND", F.col("window_start"), F.col("charttime"))
-    hour = F.least(F.floor(elapsed / F.lit(3_600_000_000)), F.lit(hours - 1)).cast("long")
+    elapsed = seconds_between(F.col("window_start"), F.col("charttime"))
+    hour = F.least(F.floor(elapsed / F.lit(3_600.0)), F.lit(hours - 1)).cast("long")
     return in_window.withColumn("hour", hour).groupBy("stay_id", "source", "feature_name", "hour").agg(
         F.avg("value").alias("mean_value"), F.count("value").alias("n_values")
     )

@@ -121,8 +121,7 @@ class StudyRun:
     def cohort(self) -> DataFrame:
         """Eligible stays, one row per stay, with the derived duration columns; persisted."""
         c = CO.select_cohort(self.joined, self.cases, self.study.eligibility)
-        d = CO.stay_durations(c)
-        return self._keep(c.join(d, "stay_id"))
+        return self._keep(c.withColumns(CO.duration_columns()))
 
     @cached_property
     def cohort_size(self) -> int:
@@ -146,12 +145,14 @@ class StudyRun:
             K.check_unambiguous(cat)
         return self._keep(cat)
 
+    @cached_property
+    def catalog_fits(self) -> bool:
+        return _fits(self.catalog, self.study.broadcast_rows)
+
     def source_catalog(self, source: str) -> DataFrame:
-        """The catalog rows of one source, broadcast after a bounded count."""
-        cache = self.__dict__.setdefault("_source_catalogs", {})
-        if source not in cache:
-            cache[source] = self._small(self.catalog.where(F.col("source") == source))
-        return cache[source]
+        """The catalog rows of one source, broadcast when one bounded count showed the catalog small."""
+        rows = self.catalog.where(F.col("source") == source)
+        return F.broadcast(rows) if self.catalog_fits else rows
 
     def coerced(self, src: E.EventSource) -> DataFrame:
         return E.coerce_events(self.t[src.table], src)
@@ -241,8 +242,9 @@ class StudyRun:
 
     def medians_frame(self, exact: bool | None = None) -> DataFrame:
         exact = self.study.exact_medians if exact is None else exact
-        fn = CL.exact_medians if exact else CL.approx_medians
-        return fn(self.dense, self.numeric_columns, self.study.median_accuracy)
+        if not exact:
+            return CL.approx_medians(self.dense, self.numeric_columns, self.study.median_accuracy)
+        return CL.exact_medians(self.dense, self.numeric_columns, self.study.median_accuracy, n_rows=self.cohort_size)
 
     def medians(self, exact: bool | None = None) -> dict[str, float | None]:
         """Fill value per numeric column; one value per column, so the collect is bounded."""

@@ -142,3 +142,17 @@ def test_strict_times_fail_only_on_eligible_rows(spark):
     fine = CO.select_cohort(joined.where("stay_id = 200").union(joined.where("stay_id = 100")),
                             spark.createDataFrame([(10,)], "hadm_id long"), strict_times=("intime",))
     assert [r.intime for r in fine.collect()] == [dt.datetime(2180, 1, 1, 6)]
+
+
+def test_durations_ignore_session_time_zone(spark):
+    from cohortforge.functions import days_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2021, 3, 14), dt.datetime(2021, 3, 15, 0, 0, 0, 500000))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        row = df.select(days_between(F.col("a"), F.col("b")).alias("d"), hours_after(F.col("a"), 24).alias("e")).collect()[0]
+        assert row.d * 86400 == pytest.approx(86400.5, abs=1e-9) and row.e == dt.datetime(2021, 3, 15)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
