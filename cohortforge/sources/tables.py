@@ -72,3 +72,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_tables(spark: SparkSession, data_dir: str, names: tuple[str, ...] = TABLE_NAMES) -> dict[str, DataFrame]:
     """The source tables of a study as lazy DataFrames; nothing is read until an action runs."""
     return {n: read_table(spark, data_dir, n) for n in names}
+
+
+def load_csv_tables(spark: SparkSession, folder: str, names: tuple[str, ...] = TABLE_NAMES) -> dict[str, DataFrame]:
+    """The source tables from header CSV files ``<folder>/<name>.csv.gz`` (or ``.csv``), read by column name."""
+    from cohortforge.sources.csv import read_source
+
+    return {n: read_source(spark, folder, n, SCHEMAS[n])[0] for n in names}
