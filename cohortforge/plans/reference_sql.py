@@ -42,11 +42,15 @@ cases AS (SELECT DISTINCT hadm_id FROM flags WHERE is_case AND hadm_id IS NOT NU
 COHORT_CTE = FLAGGED_CTE + """,
 joined AS (
   SELECT s.subject_id, s.hadm_id, s.stay_id, s.first_careunit, s.last_careunit, s.intime, s.outtime, s.los,
-         a.admittime, a.dischtime, a.discharge_location, a.hospital_expire_flag, p.anchor_age
+         a.admittime, a.dischtime, a.discharge_location, a.hospital_expire_flag, a.race, a.marital_status,
+         a.insurance, a.language, a.admission_type, a.admission_location,
+         p.gender, p.anchor_age, p.anchor_year, p.anchor_year_group
   FROM (SELECT DISTINCT subject_id, hadm_id, stay_id, first_careunit, last_careunit, intime, outtime, los FROM icustays) s
-  JOIN (SELECT DISTINCT subject_id, hadm_id, admittime, dischtime, discharge_location, hospital_expire_flag FROM admissions) a
+  JOIN (SELECT DISTINCT subject_id, hadm_id, admittime, dischtime, discharge_location, hospital_expire_flag, race,
+               marital_status, insurance, language, admission_type, admission_location FROM admissions) a
     ON s.subject_id = a.subject_id AND s.hadm_id = a.hadm_id
-  LEFT JOIN (SELECT DISTINCT subject_id, anchor_age FROM patients) p ON s.subject_id = p.subject_id
+  LEFT JOIN (SELECT DISTINCT subject_id, gender, anchor_age, anchor_year, anchor_year_group FROM patients) p
+    ON s.subject_id = p.subject_id
 ),
 cohort AS (
   SELECT * FROM joined
@@ -357,7 +361,89 @@ SELECT * FROM chartevents ORDER BY subject_id NULLS LAST, hadm_id NULLS LAST, st
   caregiver_id NULLS LAST, charttime NULLS LAST, storetime NULLS LAST, itemid NULLS LAST, value NULLS LAST,
   valuenum NULLS LAST, valueuom NULLS LAST, warning NULLS LAST LIMIT 5"""
 
+MULTI_WINDOW_MEANS = STUDY_CTE.replace("INTERVAL 24 HOUR", "INTERVAL 48 HOUR") + """
+SELECT stay_id, h AS window_hours, source, feature_name, avg(value) AS mean_value, count(value) AS n_values
+FROM win_ev CROSS JOIN (VALUES (6), (12), (24), (48)) hs(h)
+WHERE charttime <= window_start + h * INTERVAL 1 HOUR
+GROUP BY ALL"""
+
+# The stay columns of the study table: (name, position, type, expression over the cohort row).
+STAY_CELLS = [
+    ("gender", 4, "string", "gender"), ("anchor_age", 5, "bigint", "anchor_age"),
+    ("anchor_year", 6, "bigint", "anchor_year"), ("anchor_year_group", 7, "string", "anchor_year_group"),
+    ("race", 8, "string", "race"), ("marital_status", 9, "string", "marital_status"),
+    ("insurance", 10, "string", "insurance"), ("language", 11, "string", "language"),
+    ("admission_type", 12, "string", "admission_type"), ("admission_location", 13, "string", "admission_location"),
+    ("discharge_location", 14, "string", "discharge_location"), ("first_careunit", 15, "string", "first_careunit"),
+    ("last_careunit", 16, "string", "last_careunit"), ("icu_los_days", 17, "double", "los"),
+    ("hospital_los_days", 18, "double", "(epoch_us(dischtime) - epoch_us(admittime)) / 86400000000.0"),
+    ("hospital_expire_flag", 19, "bigint", "hospital_expire_flag"), ("sepsis_flag", 20, "bigint", "1"),
+]
+
+STAY_DEMOGRAPHICS = "WITH " + COHORT_CTE + "\nSELECT stay_id, subject_id, hadm_id, " + ", ".join(
+    f"CAST({e} AS {'VARCHAR' if t == 'string' else 'BIGINT' if t == 'bigint' else 'DOUBLE'}) AS {n}" for n, _, t, e in STAY_CELLS
+) + " FROM cohort"
+
+WIDE_CTE = STUDY_CTE + FEATURE_ORDER_CTE + ",\nstay_cells AS (\n" + "\n  UNION ALL ".join(
+    f"SELECT stay_id, subject_id, hadm_id, '{n}' AS column_name, {p} AS position, '{t}' AS column_type, "
+    + (f"CAST({e} AS VARCHAR) AS text_value, CAST(NULL AS DOUBLE) AS number_value" if t == "string"
+       else f"CAST(NULL AS VARCHAR) AS text_value, CAST({e} AS DOUBLE) AS number_value")
+    + " FROM cohort"
+    for n, p, t, e in STAY_CELLS
+) + """
+),
+feature_cells AS (
+  SELECT s.stay_id, s.subject_id, s.hadm_id, f.feature_name AS column_name, 19 + f.position AS position,
+         'double' AS column_type, CAST(NULL AS VARCHAR) AS text_value, k.mean_value AS number_value
+  FROM cohort s CROSS JOIN feature_pos f
+  LEFT JOIN kept k ON k.stay_id = s.stay_id AND k.feature_name = f.feature_name
+),
+wide AS (SELECT * FROM stay_cells UNION ALL SELECT * FROM feature_cells),
+rates AS (
+  SELECT column_name, position, column_type,
+         avg(CASE WHEN text_value IS NULL AND number_value IS NULL THEN 1.0 ELSE 0.0 END) AS missing_rate
+  FROM wide GROUP BY column_name, position, column_type
+),
+dense AS (
+  SELECT *, 3 + row_number() OVER (ORDER BY position) AS new_position FROM rates
+  WHERE missing_rate IS NULL OR missing_rate < 0.7
+),
+medians AS (
+  SELECT d.column_name, median(w.number_value) AS median_value
+  FROM dense d LEFT JOIN wide w ON w.column_name = d.column_name
+  WHERE d.column_type <> 'string' GROUP BY d.column_name
+)"""
+
+STUDY_WIDE_TABLE = WIDE_CTE + "\nSELECT * FROM wide"
+MISSING_RATES = WIDE_CTE + "\nSELECT column_name, position, missing_rate FROM rates"
+DENSE_COLUMNS = WIDE_CTE + """
+SELECT column_name, position, missing_rate, missing_rate IS NULL OR missing_rate < 0.7 AS kept FROM rates
+UNION ALL SELECT * FROM (VALUES ('stay_id', 1, CAST(NULL AS DOUBLE), true), ('subject_id', 2, NULL, true),
+                                ('hadm_id', 3, NULL, true)) ids(column_name, position, missing_rate, kept)"""
+COLUMN_MEDIANS = WIDE_CTE + "\nSELECT column_name, median_value FROM medians"
+
+_IMPUTED = WIDE_CTE + """
+SELECT w.stay_id, w.subject_id, w.hadm_id, w.column_name, d.new_position AS position,
+       CASE WHEN {num} AND d.column_type <> 'string' AND d.missing_rate > 0 THEN 'double' ELSE d.column_type END AS column_type,
+       CASE WHEN {txt} AND d.column_type = 'string' THEN coalesce(w.text_value, 'null') ELSE w.text_value END AS text_value,
+       CASE WHEN {num} AND d.column_type <> 'string' THEN coalesce(w.number_value, m.median_value) ELSE w.number_value END
+         AS number_value
+FROM wide w JOIN dense d ON w.column_name = d.column_name LEFT JOIN medians m ON m.column_name = d.column_name"""
+MEDIAN_IMPUTED = _IMPUTED.format(num="true", txt="false")
+CATEGORY_IMPUTED = _IMPUTED.format(num="false", txt="true")
+STUDY_DATASET = _IMPUTED.format(num="true", txt="true")
+
 REFERENCE_SQL: dict[str, str] = {
+    "multi_window_means": MULTI_WINDOW_MEANS,
+    "stay_demographics": STAY_DEMOGRAPHICS,
+    "study_wide_table": STUDY_WIDE_TABLE,
+    "missing_rates": MISSING_RATES,
+    "dense_columns": DENSE_COLUMNS,
+    "column_medians": COLUMN_MEDIANS,
+    "median_imputed": MEDIAN_IMPUTED,
+    "category_imputed": CATEGORY_IMPUTED,
+    "study_dataset": STUDY_DATASET,
+    "versioned_roundtrip": STUDY_DATASET,
     "normalized_codes": NORMALIZED_CODES,
     "code_prefix_matches": CODE_PREFIX_MATCHES,
     "title_matches": TITLE_MATCHES,
