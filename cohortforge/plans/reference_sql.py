@@ -433,7 +433,54 @@ MEDIAN_IMPUTED = _IMPUTED.format(num="true", txt="false")
 CATEGORY_IMPUTED = _IMPUTED.format(num="false", txt="true")
 STUDY_DATASET = _IMPUTED.format(num="true", txt="true")
 
+STUDY_SUMMARY = WIDE_CTE + """
+SELECT 'v1' AS preprocessing_version, 'v1' AS filtered_version,
+       (SELECT count(DISTINCT subject_id) FROM cohort) AS sepsis_patients,
+       (SELECT count(DISTINCT stay_id) FROM cohort) AS sepsis_stays,
+       (SELECT count(*) FROM cohort) AS retained_rows,
+       3 + (SELECT count(*) FROM dense) AS retained_columns,
+       coalesce((SELECT list(column_name ORDER BY position) FROM rates WHERE missing_rate >= 0.7), []) AS dropped_columns_missing_threshold,
+       CAST(0.7 AS DOUBLE) AS missing_threshold,
+       (SELECT count(*) FROM feature_pos) AS feature_count_before_filter"""
+
+# The study with a 48-hour window, minimum age 16, stays over two days and threshold 0.5.
+STUDY_WITH_ARGUMENTS = (
+    STUDY_DATASET.replace("INTERVAL 24 HOUR", "INTERVAL 48 HOUR")
+    .replace("anchor_age >= 18", "anchor_age >= 16")
+    .replace("los > 1 AND", "los > 2 AND")
+    .replace("missing_rate < 0.7", "missing_rate < 0.5")
+)
+
+
+def _profile_sql() -> str:
+    from cohortforge.sources.tables import SCHEMAS
+
+    parts = []
+    for table, schema in SCHEMAS.items():
+        for f in schema.fields:
+            nan = f" OR isnan({f.name})" if f.dataType.typeName() == "double" else ""
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS n_rows, "
+                f"count(*) FILTER (WHERE {f.name} IS NULL{nan}) AS n_missing, "
+                f"count(*) FILTER (WHERE {f.name} IS NULL{nan}) / count(*) AS missing_rate FROM {table}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+INPUT_MISSING_PROFILE = _profile_sql()
+
+
+def _custom_catalog_sql() -> str:
+    from cohortforge.plans.reports import EXAMPLE_CUSTOM_RULES
+
+    return "WITH " + catalog_cte(EXAMPLE_CUSTOM_RULES) + "\nSELECT source, itemid, feature_name, label FROM catalog"
+
+
 REFERENCE_SQL: dict[str, str] = {
+    "study_summary": STUDY_SUMMARY,
+    "study_with_arguments": STUDY_WITH_ARGUMENTS,
+    "input_missing_profile": INPUT_MISSING_PROFILE,
+    "custom_rule_catalog": _custom_catalog_sql(),
     "multi_window_means": MULTI_WINDOW_MEANS,
     "stay_demographics": STAY_DEMOGRAPHICS,
     "study_wide_table": STUDY_WIDE_TABLE,
