@@ -476,7 +476,38 @@ def _custom_catalog_sql() -> str:
     return "WITH " + catalog_cte(EXAMPLE_CUSTOM_RULES) + "\nSELECT source, itemid, feature_name, label FROM catalog"
 
 
+FEATURE_UNITS = "WITH " + catalog_cte() + """,
+u AS (
+  SELECT 'chart' AS source, itemid, valueuom FROM chartevents
+    WHERE valuenum IS NOT NULL AND NOT isnan(valuenum) AND charttime IS NOT NULL
+  UNION ALL SELECT 'output', itemid, valueuom FROM outputevents
+    WHERE value IS NOT NULL AND NOT isnan(value) AND charttime IS NOT NULL
+  UNION ALL SELECT 'lab', itemid, valueuom FROM labevents
+    WHERE valuenum IS NOT NULL AND NOT isnan(valuenum) AND charttime IS NOT NULL
+)
+SELECT u.source, c.feature_name, u.valueuom AS unit, count(*) AS n_events, count(DISTINCT u.itemid) AS n_items
+FROM u JOIN catalog c ON u.source = c.source AND u.itemid = c.itemid
+GROUP BY u.source, c.feature_name, u.valueuom"""
+
+STAY_FEATURE_COUNTS = STUDY_CTE + FEATURE_ORDER_CTE + """
+SELECT c.stay_id, count(k.feature_name) AS n_features, coalesce(sum(m.n_values), 0) AS n_values,
+       count(k.feature_name) / (SELECT count(*) FROM feature_pos) AS share_features
+FROM cohort c
+LEFT JOIN kept k ON k.stay_id = c.stay_id
+LEFT JOIN long_means m ON m.stay_id = k.stay_id AND m.feature_name = k.feature_name
+  AND m.source = (SELECT chosen_source FROM choice WHERE choice.feature_name = k.feature_name)
+GROUP BY c.stay_id"""
+
+COHORT_BY_YEAR_GROUP = "WITH " + COHORT_CTE + """
+SELECT anchor_year_group, count(*) AS n_stays, count(DISTINCT subject_id) AS n_patients,
+       count(*) FILTER (WHERE hospital_expire_flag = 1) AS n_deaths,
+       avg(CASE WHEN hospital_expire_flag = 1 THEN 1.0 ELSE 0.0 END) AS death_rate
+FROM cohort GROUP BY anchor_year_group"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "feature_units": FEATURE_UNITS,
+    "stay_feature_counts": STAY_FEATURE_COUNTS,
+    "cohort_by_year_group": COHORT_BY_YEAR_GROUP,
     "study_summary": STUDY_SUMMARY,
     "study_with_arguments": STUDY_WITH_ARGUMENTS,
     "input_missing_profile": INPUT_MISSING_PROFILE,

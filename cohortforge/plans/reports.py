@@ -441,3 +441,79 @@ def input_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first rows of the chart event table in a repeatable order."""
     return Q.table_preview(read_table(spark, data_dir, "chartevents"), n)
+
+
+# ---- further reports ----------------------------------------------------------------------------
+def feature_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units recorded per (source, feature) over all usable catalogued events, to expose pooled units.
+
+    A mean that pools Fahrenheit with Celsius, or mg/dL with mmol/L, shows up here as two units of one feature.
+    """
+    r = study_run(spark, data_dir)
+    out = None
+    for s in r.study.sources:
+        ev = r.t[s.table].where(is_present(F.col(s.value).cast("double")) & F.col(s.time).isNotNull())
+        part = (
+            ev.select("itemid", "valueuom")
+            .join(r.source_catalog(s.name).select("itemid", "feature_name"), "itemid")
+            .groupBy("feature_name", F.col("valueuom").alias("unit"))
+            .agg(F.count("*").alias("n_events"), F.count_distinct("itemid").alias("n_items"))
+            .select(F.lit(s.name).alias("source"), "feature_name", "unit", "n_events", "n_items")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after charting each source's rows are stored: the lateness a streaming job must absorb."""
+    from cohortforge.functions.expressions import seconds_between
+
+    r = study_run(spark, data_dir)
+    out = None
+    for s in r.study.sources:
+        hours = seconds_between(F.col(s.time), F.col("storetime")) / F.lit(3600.0)
+        ev = r.t[s.table].select(hours.alias("h"))
+        part = ev.agg(
+            F.count("*").alias("n_rows"),
+            F.count("h").alias("n_timed"),
+            F.count(F.when(F.col("h") > 24, 1)).alias("n_over_one_day"),
+            F.percentile_approx("h", [0.5, 0.95, 0.99], 10_000).alias("q"),
+            F.max("h").alias("max_delay_hours"),
+        ).select(
+            F.lit(s.name).alias("source"), "n_rows", "n_timed", "n_over_one_day",
+            F.col("q")[0].alias("p50_delay_hours"), F.col("q")[1].alias("p95_delay_hours"),
+            F.col("q")[2].alias("p99_delay_hours"), "max_delay_hours",
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def stay_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort stay, how many feature columns have a first-day value before cleaning (0 when none)."""
+    r = study_run(spark, data_dir)
+    kept = FE.chosen_means(r.long_means, r.choice)
+    per = kept.groupBy("stay_id").agg(F.count("*").alias("n_features"), F.sum("n_values").alias("n_values"))
+    total = len(r.feature_names)
+    return (
+        r.cohort.select("stay_id")
+        .join(per, "stay_id", "left")
+        .select(
+            "stay_id",
+            F.coalesce("n_features", F.lit(0)).cast("long").alias("n_features"),
+            F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"),
+            (F.coalesce("n_features", F.lit(0)) / F.lit(float(total)) if total else F.lit(None).cast("double")).alias(
+                "share_features"
+            ),
+        )
+    )
+
+
+def cohort_by_year_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort stays, patients and in-hospital deaths per anchor year group."""
+    c = study_run(spark, data_dir).cohort
+    return c.groupBy("anchor_year_group").agg(
+        F.count("*").alias("n_stays"),
+        F.count_distinct("subject_id").alias("n_patients"),
+        F.count(F.when(F.col("hospital_expire_flag") == 1, 1)).alias("n_deaths"),
+        F.avg((F.col("hospital_expire_flag") == 1).cast("double")).alias("death_rate"),
+    )
