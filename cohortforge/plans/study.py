@@ -89,7 +89,7 @@ class StudyRun:
     def __init__(self, tables: dict[str, DataFrame], study: Study = SEPSIS_STUDY):
         self.t = tables
         self.study = study
-        self.spark: SparkSession = next(iter(tables.values())).sparkSession
+        self.spark: SparkSession = getattr(tables, "spark", None) or next(iter(tables.values())).sparkSession
         self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:

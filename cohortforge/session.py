@@ -27,20 +27,23 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     )
 
 
+# Folders made for local-mode sessions that start without the setting, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output (``spark.checkpoint.dir``).
 
     On a cluster this setting must name storage every executor can reach. Only a local-mode
-    session without the setting gets a fresh folder of its own, which is then recorded on the
-    session so later calls agree.
+    session without the setting gets a fresh folder of its own, remembered for the application
+    so later calls agree (the setting itself cannot change once the context has started).
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="cohortforge-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="cohortforge-"))
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

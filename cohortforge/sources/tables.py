@@ -7,6 +7,8 @@ and operators that can do without it (for example the care units) skip it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,8 +62,11 @@ TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name, in declared order, cast to their declared types."""
-    present = set(df.columns)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in present])
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(*[
+        F.col(f.name) if stored[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+        for f in schema.fields if f.name in stored
+    ])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,13 +74,40 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"), SCHEMAS[name])
 
 
-def load_tables(spark: SparkSession, data_dir: str, names: tuple[str, ...] = TABLE_NAMES) -> dict[str, DataFrame]:
+class SourceTables(Mapping):
+    """Named source tables, each opened on first use and then reused.
+
+    Opening a table reads its file footers and resolves its schema on the driver, so a job pays
+    only for the tables it touches; the rows themselves are read when an action runs.
+    """
+
+    def __init__(self, spark: SparkSession, names: tuple[str, ...], opener):
+        self.spark = spark
+        self._names = tuple(names)
+        self._open = opener
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._frames:
+            self._frames[name] = self._open(name)
+        return self._frames[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def load_tables(spark: SparkSession, data_dir: str, names: tuple[str, ...] = TABLE_NAMES) -> SourceTables:
     """The source tables of a study as lazy DataFrames; nothing is read until an action runs."""
-    return {n: read_table(spark, data_dir, n) for n in names}
+    return SourceTables(spark, names, lambda n: read_table(spark, data_dir, n))
 
 
-def load_csv_tables(spark: SparkSession, folder: str, names: tuple[str, ...] = TABLE_NAMES) -> dict[str, DataFrame]:
+def load_csv_tables(spark: SparkSession, folder: str, names: tuple[str, ...] = TABLE_NAMES) -> SourceTables:
     """The source tables from header CSV files ``<folder>/<name>.csv.gz`` (or ``.csv``), read by column name."""
     from cohortforge.sources.csv import read_source
 
-    return {n: read_source(spark, folder, n, SCHEMAS[n])[0] for n in names}
+    return SourceTables(spark, names, lambda n: read_source(spark, folder, n, SCHEMAS[n])[0])

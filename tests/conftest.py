@@ -1,9 +1,10 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from cohortforge.session import shared_root
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -22,6 +23,5 @@ def spark() -> SparkSession:
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cohortforge-test-"))
+    shared_root(s)  # a fresh local folder only where spark.checkpoint.dir is unset
     return s
