@@ -169,3 +169,47 @@ def cohort_patients(cohort: DataFrame) -> DataFrame:
     return cohort.groupBy("subject_id").agg(
         F.count_distinct("stay_id").alias("n_stays"), F.count_distinct("hadm_id").alias("n_admissions")
     )
+
+
+def stay_gaps(cohort: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each cohort stay with the patient's previous cohort stay (by ICU admission time, then stay id).
+
+    hours_since_previous is the time from the previous stay's ICU discharge to this stay's ICU
+    admission: negative when the stays overlap, null for a patient's first stay or an unknown
+    discharge. A patient with very many stays is spread over many tasks (see ``previous_in_key``).
+    """
+    from cohortforge.functions.expressions import seconds_between
+    from cohortforge.operators.sequences import previous_in_key
+
+    stays = cohort.select("subject_id", "stay_id", "hadm_id", "intime", "outtime")
+    seq = previous_in_key(stays, "subject_id", ("intime", "stay_id"), ("stay_id", "hadm_id", "outtime"), partitions)
+    return seq.select(
+        "subject_id", "stay_id", "hadm_id", "intime", "outtime", "previous_stay_id",
+        (seconds_between(F.col("previous_outtime"), F.col("intime")) / F.lit(3_600.0)).alias("hours_since_previous"),
+        F.when(F.col("previous_stay_id").isNotNull(), F.col("previous_hadm_id") == F.col("hadm_id")).alias(
+            "same_admission_as_previous"
+        ),
+    )
+
+
+def readmitted_patients(gaps: DataFrame) -> DataFrame:
+    """Patients with more than one cohort stay: stay and admission counts, span and gaps between stays.
+
+    Every qualifying stay enters the study, so such patients contribute correlated rows; this
+    report sizes that. Gaps are between consecutive stays, in hours.
+    """
+    gap = F.col("hours_since_previous")
+    return (
+        gaps.groupBy("subject_id")
+        .agg(
+            F.count("*").alias("n_stays"),
+            F.count_distinct("hadm_id").alias("n_admissions"),
+            F.min("intime").alias("first_intime"),
+            F.max("intime").alias("last_intime"),
+            F.min(gap).alias("min_gap_hours"),
+            F.max(gap).alias("max_gap_hours"),
+            F.count(F.when(gap < 0, 1)).alias("n_overlapping"),
+            F.count(F.when(F.col("same_admission_as_previous"), 1)).alias("n_same_admission"),
+        )
+        .where(F.col("n_stays") > 1)
+    )

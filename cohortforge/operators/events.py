@@ -38,8 +38,11 @@ STUDY_SOURCES: tuple[EventSource, ...] = (
 )
 
 
-def coerce_events(events: DataFrame, src: EventSource) -> DataFrame:
-    """(source, key_id, charttime, itemid, value) for rows with a usable number and a time; copies kept."""
+def coerce_events(events: DataFrame, src: EventSource, extra: tuple[str, ...] = ()) -> DataFrame:
+    """(source, key_id, charttime, itemid, value) for rows with a usable number and a time; copies kept.
+
+    ``extra`` names further event columns (such as the recorded unit) carried along unchanged.
+    """
     value = F.col(src.value).cast("double")
     return events.where(is_present(value) & F.col(src.time).isNotNull()).select(
         F.lit(src.name).alias("source"),
@@ -47,16 +50,17 @@ def coerce_events(events: DataFrame, src: EventSource) -> DataFrame:
         F.col(src.time).alias("charttime"),
         F.col("itemid").cast("long").alias("itemid"),
         value.alias("value"),
+        *extra,
     )
 
 
-def catalogued_events(coerced: DataFrame, catalog: DataFrame, source: str) -> DataFrame:
+def catalogued_events(coerced: DataFrame, catalog: DataFrame, source: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Usable rows of catalogued items tagged with each feature their item maps to (two features, two rows)."""
     items = catalog.where(F.col("source") == source).select("itemid", "feature_name")
-    return coerced.join(items, "itemid").select("source", "key_id", "charttime", "itemid", "feature_name", "value")
+    return coerced.join(items, "itemid").select("source", "key_id", "charttime", "itemid", "feature_name", "value", *extra)
 
 
-def window_events(catalogued: DataFrame, windows: DataFrame, src: EventSource) -> DataFrame:
+def window_events(catalogued: DataFrame, windows: DataFrame, src: EventSource, extra: tuple[str, ...] = ()) -> DataFrame:
     """Catalogued rows inside a cohort stay's window; a lab row counts once for each stay of its admission."""
     w = windows.select("stay_id", "hadm_id", "window_start", "window_end")
     key = "stay_id" if src.key == "stay_id" else "hadm_id"
@@ -64,7 +68,7 @@ def window_events(catalogued: DataFrame, windows: DataFrame, src: EventSource) -
     return (
         catalogued.join(w.drop("hadm_id"), "key_id")
         .where((F.col("charttime") >= F.col("window_start")) & (F.col("charttime") <= F.col("window_end")))
-        .select("stay_id", "source", "feature_name", "itemid", "charttime", "value", "window_start")
+        .select("stay_id", "source", "feature_name", "itemid", "charttime", "value", "window_start", *extra)
     )
 
 

@@ -504,7 +504,65 @@ SELECT anchor_year_group, count(*) AS n_stays, count(DISTINCT subject_id) AS n_p
        avg(CASE WHEN hospital_expire_flag = 1 THEN 1.0 ELSE 0.0 END) AS death_rate
 FROM cohort GROUP BY anchor_year_group"""
 
+STAY_GAPS_CTE = COHORT_CTE + """,
+seq AS (
+  SELECT subject_id, stay_id, hadm_id, intime, outtime,
+         lag(stay_id) OVER w AS previous_stay_id, lag(hadm_id) OVER w AS previous_hadm_id,
+         lag(outtime) OVER w AS previous_outtime
+  FROM cohort WINDOW w AS (PARTITION BY subject_id ORDER BY intime, stay_id)
+),
+gaps AS (
+  SELECT subject_id, stay_id, hadm_id, intime, outtime, previous_stay_id,
+         (epoch_us(intime) - epoch_us(previous_outtime)) / 3600000000.0 AS hours_since_previous,
+         CASE WHEN previous_stay_id IS NOT NULL THEN previous_hadm_id = hadm_id END AS same_admission_as_previous
+  FROM seq
+)"""
+
+STAY_GAPS = "WITH " + STAY_GAPS_CTE + "\nSELECT * FROM gaps"
+
+READMITTED_PATIENTS = "WITH " + STAY_GAPS_CTE + """
+SELECT subject_id, count(*) AS n_stays, count(DISTINCT hadm_id) AS n_admissions,
+       min(intime) AS first_intime, max(intime) AS last_intime,
+       min(hours_since_previous) AS min_gap_hours, max(hours_since_previous) AS max_gap_hours,
+       count(*) FILTER (WHERE hours_since_previous < 0) AS n_overlapping,
+       count(*) FILTER (WHERE same_admission_as_previous) AS n_same_admission
+FROM gaps GROUP BY subject_id HAVING count(*) > 1"""
+
+FEATURE_VALUE_RANGES_BY_UNIT = "WITH " + COHORT_CTE + ",\n" + catalog_cte() + """,
+unit_ev AS (
+  SELECT 'chart' AS source, stay_id AS key_id, charttime, itemid, valuenum AS value, valueuom AS unit FROM chartevents
+    WHERE valuenum IS NOT NULL AND NOT isnan(valuenum) AND charttime IS NOT NULL
+  UNION ALL
+  SELECT 'output', stay_id, charttime, itemid, value, valueuom FROM outputevents
+    WHERE value IS NOT NULL AND NOT isnan(value) AND charttime IS NOT NULL
+  UNION ALL
+  SELECT 'lab', hadm_id, charttime, itemid, valuenum, valueuom FROM labevents
+    WHERE valuenum IS NOT NULL AND NOT isnan(valuenum) AND charttime IS NOT NULL
+),
+unit_win AS (
+  SELECT w.stay_id, e.source, c.feature_name, e.value, e.unit
+  FROM unit_ev e
+  JOIN catalog c ON e.source = c.source AND e.itemid = c.itemid
+  JOIN windows w ON e.key_id = CASE WHEN e.source = 'lab' THEN w.hadm_id ELSE w.stay_id END
+  WHERE e.charttime BETWEEN w.window_start AND w.window_end
+),
+per_stay AS (
+  SELECT stay_id, source, feature_name, unit, avg(value) AS mean_value, count(value) AS n_values
+  FROM unit_win GROUP BY stay_id, source, feature_name, unit
+),
+mixed AS (
+  SELECT source, feature_name, count(DISTINCT [unit]) AS n_units FROM per_stay
+  GROUP BY source, feature_name HAVING count(DISTINCT [unit]) > 1
+)
+SELECT p.source, p.feature_name, m.n_units, p.unit, count(*) AS n_stays, sum(p.n_values) AS n_values,
+       avg(p.mean_value) AS mean_of_stay_means, min(p.mean_value) AS min_stay_mean, max(p.mean_value) AS max_stay_mean
+FROM per_stay p JOIN mixed m ON p.source = m.source AND p.feature_name = m.feature_name
+GROUP BY p.source, p.feature_name, m.n_units, p.unit"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "feature_value_ranges_by_unit": FEATURE_VALUE_RANGES_BY_UNIT,
+    "stay_gaps": STAY_GAPS,
+    "readmitted_patients": READMITTED_PATIENTS,
     "feature_units": FEATURE_UNITS,
     "stay_feature_counts": STAY_FEATURE_COUNTS,
     "cohort_by_year_group": COHORT_BY_YEAR_GROUP,

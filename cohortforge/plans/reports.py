@@ -517,3 +517,47 @@ def cohort_by_year_group(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("hospital_expire_flag") == 1, 1)).alias("n_deaths"),
         F.avg((F.col("hospital_expire_flag") == 1).cast("double")).alias("death_rate"),
     )
+
+
+def stay_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort stay with the patient's previous cohort stay and the hours between them."""
+    return CO.stay_gaps(study_run(spark, data_dir).cohort)
+
+
+def readmitted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort patients with more than one eligible stay, their counts and the gaps between stays."""
+    return CO.readmitted_patients(CO.stay_gaps(study_run(spark, data_dir).cohort))
+
+
+def feature_value_ranges_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-day means split by recorded unit, for the features whose in-window values carry more than one unit.
+
+    The study's mean pools every unit of a feature (Celsius with Fahrenheit, say); this report
+    shows each unit's share of stays and the range of its per-stay means, so the effect of pooling
+    can be sized. An unrecorded unit (null) counts as a unit of its own.
+    """
+    r = study_run(spark, data_dir)
+    parts = [r.in_window(s, extra=("valueuom",)) for s in r.study.sources]
+    ev = parts[0]
+    for p in parts[1:]:
+        ev = ev.unionByName(p)
+    per_stay = ev.groupBy("stay_id", "source", "feature_name", F.col("valueuom").alias("unit")).agg(
+        F.avg("value").alias("mean_value"), F.count("value").alias("n_values")
+    )
+    # At most one row per (source, feature) of the rule set, so broadcasting it is bounded by the rules.
+    mixed = (
+        per_stay.groupBy("source", "feature_name")
+        .agg(F.count_distinct(F.struct("unit")).alias("n_units"))
+        .where(F.col("n_units") > 1)
+    )
+    return (
+        per_stay.join(F.broadcast(mixed), ["source", "feature_name"])
+        .groupBy("source", "feature_name", "n_units", "unit")
+        .agg(
+            F.count("*").alias("n_stays"),
+            F.sum("n_values").alias("n_values"),
+            F.avg("mean_value").alias("mean_of_stay_means"),
+            F.min("mean_value").alias("min_stay_mean"),
+            F.max("mean_value").alias("max_stay_mean"),
+        )
+    )

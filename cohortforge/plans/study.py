@@ -154,14 +154,15 @@ class StudyRun:
         rows = self.catalog.where(F.col("source") == source)
         return F.broadcast(rows) if self.catalog_fits else rows
 
-    def coerced(self, src: E.EventSource) -> DataFrame:
-        return E.coerce_events(self.t[src.table], src)
+    def coerced(self, src: E.EventSource, extra: tuple[str, ...] = ()) -> DataFrame:
+        return E.coerce_events(self.t[src.table], src, extra)
 
-    def catalogued(self, src: E.EventSource) -> DataFrame:
-        return E.catalogued_events(self.coerced(src), self.source_catalog(src.name), src.name)
+    def catalogued(self, src: E.EventSource, extra: tuple[str, ...] = ()) -> DataFrame:
+        return E.catalogued_events(self.coerced(src, extra), self.source_catalog(src.name), src.name, extra)
 
-    def in_window(self, src: E.EventSource, windows: DataFrame | None = None) -> DataFrame:
-        return E.window_events(self.catalogued(src), self.windows if windows is None else windows, src)
+    def in_window(self, src: E.EventSource, windows: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+        w = self.windows if windows is None else windows
+        return E.window_events(self.catalogued(src, extra), w, src, extra)
 
     @cached_property
     def window_events(self) -> DataFrame:

@@ -156,3 +156,56 @@ def test_durations_ignore_session_time_zone(spark):
         assert row.d * 86400 == pytest.approx(86400.5, abs=1e-9) and row.e == dt.datetime(2021, 3, 15)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _previous_brute_force(rows):
+    """The previous row within the key by (t, id), computed in plain Python."""
+    out = {}
+    by_key = {}
+    for k, t, i, v in rows:
+        by_key.setdefault(k, []).append((t, i, v))
+    for k, items in by_key.items():
+        items.sort(key=lambda x: (x[0], x[1]))
+        for j, (t, i, v) in enumerate(items):
+            out[i] = (items[j - 1][1], items[j - 1][2]) if j else (None, None)
+    return out
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_previous_in_key_matches_brute_force_with_a_hot_key(spark, partitions):
+    from cohortforge.operators.sequences import previous_in_key
+
+    rng = random.Random(partitions)
+    rows = []
+    # Key 1 holds most rows, so it spans several range partitions; times repeat to test the id tie-break.
+    for i in range(400):
+        k = 1 if i % 5 else rng.choice([2, 3, 4, 5])
+        rows.append((k, rng.randint(0, 50), i, None if i % 11 == 0 else float(i)))
+    rows.append((9, 0, 1000, 1.0))  # a key with a single row
+    df = spark.createDataFrame(rows, "k long, t long, id long, v double")
+    got = previous_in_key(df, "k", ("t", "id"), ("id", "v"), partitions=partitions)
+    want = _previous_brute_force(rows)
+    assert got.count() == len(rows)
+    assert {r.id: (r.previous_id, r.previous_v) for r in got.collect()} == want
+
+
+def test_stay_gaps_and_readmitted_patients(spark):
+    t0 = dt.datetime(2180, 1, 1)
+    h = dt.timedelta(hours=1)
+    rows = [
+        (1, 11, 100, t0, t0 + 30 * h),
+        (1, 12, 100, t0 + 40 * h, t0 + 60 * h),
+        (1, 13, 101, t0 + 50 * h, None),  # overlaps the stay before
+        (1, 14, 102, t0 + 100 * h, t0 + 120 * h),  # previous discharge unknown
+        (2, 21, 200, t0, t0 + 10 * h),
+    ]
+    cohort = spark.createDataFrame(
+        rows, "subject_id long, stay_id long, hadm_id long, intime timestamp_ntz, outtime timestamp_ntz"
+    )
+    gaps = {r.stay_id: (r.previous_stay_id, r.hours_since_previous, r.same_admission_as_previous)
+            for r in CO.stay_gaps(cohort, partitions=2).collect()}
+    assert gaps == {11: (None, None, None), 12: (11, 10.0, True), 13: (12, -10.0, False),
+                    14: (13, None, False), 21: (None, None, None)}
+    (p,) = CO.readmitted_patients(CO.stay_gaps(cohort)).collect()
+    assert (p.subject_id, p.n_stays, p.n_admissions, p.min_gap_hours, p.max_gap_hours, p.n_overlapping,
+            p.n_same_admission) == (1, 4, 3, -10.0, 10.0, 1, 1)
