@@ -1,6 +1,6 @@
 """Command line: build the study dataset.
 
-    spark-submit -m cohortforge.cli --data <tables> --root <output> [--format parquet|csv]
+    spark-submit --py-files cohortforge.zip cohortforge/cli.py --data <tables> --root <output> [--format parquet|csv]
         [--preprocessing-version v1] [--filtered-version v1] [--missing-threshold 0.7]
         [--window-hours 24] [--min-age 18] [--min-los-days 1] [--strict-ambiguity]
 

@@ -11,7 +11,11 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "cohortforge") -> SparkSession:
-    """A local session tuned for small data: AQE on, UI off, UTC session time zone."""
+    """A local session tuned for small data: AQE on, UI off, UTC session time zone.
+
+    Python call-site capture for error messages is off: it costs several JVM round trips per
+    column expression, a noticeable share of planning time for wide tables.
+    """
     parts = shuffle_partitions or cores
     return (
         SparkSession.builder.master(f"local[{cores}]")
@@ -23,6 +27,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
