@@ -559,7 +559,13 @@ SELECT p.source, p.feature_name, m.n_units, p.unit, count(*) AS n_stays, sum(p.n
 FROM per_stay p JOIN mixed m ON p.source = m.source AND p.feature_name = m.feature_name
 GROUP BY p.source, p.feature_name, m.n_units, p.unit"""
 
+COHORT_FIRST_STAYS = "WITH " + COHORT_CTE + """
+SELECT stay_id, subject_id, hadm_id, intime, outtime, los, first_careunit, last_careunit, admittime, dischtime,
+       discharge_location, anchor_age, hospital_expire_flag
+FROM cohort QUALIFY row_number() OVER (PARTITION BY subject_id ORDER BY intime, stay_id) = 1"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "cohort_first_stays": COHORT_FIRST_STAYS,
     "feature_value_ranges_by_unit": FEATURE_VALUE_RANGES_BY_UNIT,
     "stay_gaps": STAY_GAPS,
     "readmitted_patients": READMITTED_PATIENTS,

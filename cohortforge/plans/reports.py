@@ -561,3 +561,14 @@ def feature_value_ranges_by_unit(spark: SparkSession, data_dir: str) -> DataFram
             F.max("mean_value").alias("max_stay_mean"),
         )
     )
+
+
+def cohort_first_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort with only each patient's first eligible stay (earliest ICU admission, then lowest stay id).
+
+    The study keeps every qualifying stay; one stay per patient is the usual alternative when
+    rows must be independent. Stays without a previous cohort stay of the same patient are kept.
+    """
+    c = study_run(spark, data_dir).cohort
+    firsts = CO.stay_gaps(c).where(F.col("previous_stay_id").isNull()).select("stay_id")
+    return c.join(firsts, "stay_id", "left_semi").select(*[x for x in ELIGIBLE_COLUMNS if x in c.columns])
