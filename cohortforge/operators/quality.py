@@ -6,13 +6,14 @@ and stay lists are joins whose small side is broadcast only after a bounded coun
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortforge.functions import is_missing, is_present
 from cohortforge.operators.catalog import numeric_items
 from cohortforge.operators.events import EventSource
+from cohortforge.operators.sizing import bounded_broadcast
 
 OUTCOMES: tuple[str, ...] = (
     "no_key", "bad_time", "bad_value", "uncatalogued", "no_cohort_stay", "outside_window", "used",
@@ -25,44 +26,76 @@ def _stack(df: DataFrame, labels: list[str], label_name: str, value_name: str, k
     return df.select(*keep, F.inline(cells))
 
 
-def event_outcomes(events: DataFrame, src: EventSource, catalog_items: DataFrame, key_windows: DataFrame) -> DataFrame:
-    """Each event row's first applicable outcome, in the order of ``OUTCOMES``.
+# Keys (admissions, for labs) with more cohort windows than this are counted apart (see ``outcome_counts``).
+MAX_WINDOWS_PER_KEY = 1_000
 
-    ``catalog_items`` holds the distinct item ids of this source's catalog; ``key_windows`` one row
-    per key (stay, or admission for labs) with the array of its cohort windows. Joining against one
-    row per key keeps every event row exactly once.
+
+def _early_outcome(src: EventSource) -> Column:
+    """The outcomes decided by the event row and the catalog alone, else null."""
+    return (
+        F.when(F.col("_key").isNull(), "no_key")
+        .when(F.col("_t").isNull(), "bad_time")
+        .when(~is_present(F.col("_v")), "bad_value")
+        .when(F.col("_cat").isNull(), "uncatalogued")
+    )
+
+
+def outcome_counts(events: DataFrame, src: EventSource, catalog_items: DataFrame, windows: DataFrame,
+                   max_windows_per_key: int = MAX_WINDOWS_PER_KEY) -> DataFrame:
+    """(source, outcome, n_rows) for every outcome of ``OUTCOMES``, zero included.
+
+    Each event row gets its first applicable outcome, copies counted. ``catalog_items`` holds the
+    distinct item ids of this source's catalog; ``windows`` the cohort windows (stay_id, hadm_id,
+    window_start, window_end). Events are read once: each row meets one row per key holding that
+    key's windows as a short list. A key with more than ``max_windows_per_key`` windows never gets
+    a list; such keys (at most windows / limit of them, so their id list is small) are flagged,
+    and their rows are counted exactly by a semi join against their windows, a path that runs
+    only when such keys exist.
     """
+    key = src.key
+    w = windows.select(F.col(key).alias("_key"), "window_start", "window_end").where(F.col("_key").isNotNull())
+    sizes = w.groupBy("_key").agg(F.count("*").alias("_n"))
+    hot = sizes.where(F.col("_n") > max_windows_per_key).select("_key", F.lit(True).alias("_hot"))
+    lists = bounded_broadcast(
+        w.join(F.broadcast(hot), "_key", "left_anti")
+        .groupBy("_key")
+        .agg(F.collect_list(F.struct("window_start", "window_end")).alias("windows"))
+    )
     value = F.col(src.value).cast("double")
     items = catalog_items.select("itemid", F.lit(True).alias("_cat"))
-    wins = key_windows.withColumnRenamed("key", src.key)
-    joined = events.select(src.key, src.time, "itemid", value.alias("_v")).join(items, "itemid", "left").join(
-        wins, src.key, "left"
+    ev = (
+        events.select(F.col(key).alias("_key"), F.col(src.time).alias("_t"), "itemid", value.alias("_v"))
+        .join(items, "itemid", "left")
+        .join(F.broadcast(hot), "_key", "left")
+        .join(lists, "_key", "left")
     )
-    t = F.col(src.time)
-    covered = F.exists(F.col("windows"), lambda w: (t >= w["window_start"]) & (t <= w["window_end"]))
-    outcome = (
-        F.when(F.col(src.key).isNull(), "no_key")
-        .when(t.isNull(), "bad_time")
-        .when(~is_present(F.col("_v")), "bad_value")
-        .when(F.col("_cat").isNull(), "uncatalogued")
+    t = F.col("_t")
+    covered = F.exists(F.col("windows"), lambda x: (t >= x["window_start"]) & (t <= x["window_end"]))
+    outcome = F.coalesce(
+        _early_outcome(src),
+        F.when(F.col("_hot").isNotNull(), "hot_key")
         .when(F.col("windows").isNull(), "no_cohort_stay")
         .when(~covered, "outside_window")
-        .otherwise("used")
+        .otherwise("used"),
     )
-    return joined.select(F.lit(src.name).alias("source"), outcome.alias("outcome"))
-
-
-def outcome_counts(outcomes: DataFrame, source: str) -> DataFrame:
-    """All outcomes for one source with their row counts, zero included."""
-    row = outcomes.agg(*[F.count(F.when(F.col("outcome") == o, 1)).alias(o) for o in OUTCOMES])
-    return _stack(row.withColumn("source", F.lit(source)), list(OUTCOMES), "outcome", "n_rows", ["source"])
-
-
-def key_windows(windows: DataFrame, key: str) -> DataFrame:
-    """One row per key with the list of cohort windows of that key (stays per admission are few)."""
-    return windows.groupBy(F.col(key).alias("key")).agg(
-        F.collect_list(F.struct("window_start", "window_end")).alias("windows")
+    row = ev.select(outcome.alias("outcome")).agg(
+        *[F.count(F.when(F.col("outcome") == o, 1)).alias(o) for o in (*OUTCOMES, "hot_key")]
     )
+    if hot.limit(1).count():
+        hot_windows = w.join(F.broadcast(hot), "_key", "left_semi")
+        ready = events.select(F.col(key).alias("_key"), F.col(src.time).alias("_t"), "itemid", value.alias("_v")).join(
+            F.broadcast(hot), "_key", "left_semi"
+        ).join(items, "itemid", "left").where(_early_outcome(src).isNull())
+        cond = (ready["_key"] == hot_windows["_key"]) & ready["_t"].between(
+            hot_windows["window_start"], hot_windows["window_end"]
+        )
+        hot_used = F.lit(ready.join(hot_windows, cond, "left_semi").count())
+        row = row.select(
+            *[F.col(o) for o in OUTCOMES if o not in ("outside_window", "used")],
+            (F.col("outside_window") + F.col("hot_key") - hot_used).alias("outside_window"),
+            (F.col("used") + hot_used).alias("used"),
+        )
+    return _stack(row.withColumn("source", F.lit(src.name)), list(OUTCOMES), "outcome", "n_rows", ["source"])
 
 
 QUARANTINE_SCHEMA = "source string, reason string, stay_id bigint, hadm_id bigint, itemid bigint, charttime timestamp_ntz"

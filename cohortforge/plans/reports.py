@@ -296,10 +296,8 @@ def event_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     r = study_run(spark, data_dir)
     out = None
     for s in r.study.sources:
-        key = "stay_id" if s.key == "stay_id" else "hadm_id"
-        kw = r._small(Q.key_windows(r.windows, key))
         items = r.source_catalog(s.name).select("itemid").distinct()
-        part = Q.outcome_counts(Q.event_outcomes(r.t[s.table], s, items, kw), s.name)
+        part = Q.outcome_counts(r.t[s.table], s, items, r.windows)
         out = part if out is None else out.unionByName(part)
     return out
 

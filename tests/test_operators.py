@@ -209,3 +209,36 @@ def test_stay_gaps_and_readmitted_patients(spark):
     (p,) = CO.readmitted_patients(CO.stay_gaps(cohort)).collect()
     assert (p.subject_id, p.n_stays, p.n_admissions, p.min_gap_hours, p.max_gap_hours, p.n_overlapping,
             p.n_same_admission) == (1, 4, 3, -10.0, 10.0, 1, 1)
+
+
+def test_outcome_counts_hot_key_path_matches_list_path(spark):
+    from cohortforge.operators import quality as Q
+
+    t0 = dt.datetime(2180, 1, 1)
+    h = dt.timedelta(hours=1)
+    lab = next(s for s in E.STUDY_SOURCES if s.name == "lab")
+    # Admission 1 has three cohort windows, admission 2 one, admission 3 none.
+    windows = spark.createDataFrame(
+        [(11, 1, t0, t0 + 24 * h), (12, 1, t0 + 30 * h, t0 + 54 * h), (13, 1, t0 + 40 * h, t0 + 64 * h),
+         (21, 2, t0, t0 + 24 * h)],
+        "stay_id long, hadm_id long, window_start timestamp_ntz, window_end timestamp_ntz",
+    )
+    ev = [
+        (None, 5, t0, 1.0),             # no_key
+        (1, 5, None, 1.0),              # bad_time
+        (1, 5, t0, float("nan")),       # bad_value
+        (1, 9, t0, 1.0),                # uncatalogued
+        (3, 5, t0, 1.0),                # no_cohort_stay
+        (1, 5, t0 + 26 * h, 1.0),       # outside_window, between two windows
+        (1, 5, t0 + 45 * h, 1.0),       # used, covered by two windows
+        (1, 5, t0 + 45 * h, 1.0),       # a copy, counted again
+        (2, 5, t0 + 25 * h, 1.0),       # outside_window
+        (2, 5, t0 + 24 * h, 1.0),       # used, at the closed window end
+    ]
+    events = spark.createDataFrame(ev, "hadm_id long, itemid long, charttime timestamp_ntz, valuenum double")
+    items = spark.createDataFrame([(5,)], "itemid long")
+    want = {"no_key": 1, "bad_time": 1, "bad_value": 1, "uncatalogued": 1, "no_cohort_stay": 1,
+            "outside_window": 2, "used": 3}
+    for limit in (1_000, 2, 1):
+        got = {r.outcome: r.n_rows for r in Q.outcome_counts(events, lab, items, windows, limit).collect()}
+        assert got == want, limit
