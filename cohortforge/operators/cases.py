@@ -98,7 +98,11 @@ def case_match_breakdown(flagged: DataFrame) -> DataFrame:
 
 
 def case_evidence(flagged: DataFrame) -> DataFrame:
-    """Per case admission: the distinct normalised codes and titles that made it a case."""
+    """Per case admission: the distinct normalised codes and titles that made it a case.
+
+    The sets hold distinct values only, so their size is bounded by the code dictionary however many
+    diagnosis rows an admission has, and they are merged partially on the map side.
+    """
     return (
         flagged.where(F.col("is_case") & F.col("hadm_id").isNotNull())
         .groupBy("hadm_id")
