@@ -6,16 +6,27 @@ never dropped (there is no watermark): a row charted days before it arrives stil
 the batch result, so the state holds one running (sum, count) per stay, source and feature.
 
 Restarts resume from the checkpoint folder: Spark records each micro-batch's input files and
-state before committing, so a stopped query neither loses nor double-counts rows. The means
-table is replaced by the full current result after every micro-batch (complete output mode), so
-it always holds exactly one current row per key; a replayed batch rewrites the same content.
+state before committing, so a stopped query neither loses nor double-counts rows.
+
+Two ways to keep the means table current:
+
+- ``upsert_by_partition`` (update output mode): each micro-batch carries only the keys whose
+  means changed, with their full current values. They replace their old rows in a Parquet table
+  partitioned by the day of the stay's ICU admission, and only the days touched by the batch are
+  rewritten (dynamic partition overwrite). New events mostly belong to recent stays, so a batch
+  rewrites a few days, not the table. Replaying a batch writes the same rows again.
+- ``write_current_table`` (complete output mode): the whole result replaces the table after every
+  micro-batch. Simple, but each batch rewrites every (stay, source, feature) row.
+
 Quarantined rows go to a file sink in append mode, which is exactly-once under the same
 checkpoint protocol.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortforge.operators import events as E
@@ -33,9 +44,9 @@ def event_stream(spark: SparkSession, folder: str, src: E.EventSource, files_per
     )
 
 
-def window_means_stream(streams: dict[str, DataFrame], sources: tuple[E.EventSource, ...], catalog_by_source,
+def window_event_stream(streams: dict[str, DataFrame], sources: tuple[E.EventSource, ...], catalog_by_source,
                         windows: DataFrame) -> DataFrame:
-    """Running window means per (stay, source, feature) over the given event streams.
+    """Catalogued rows of the event streams inside a cohort stay's window.
 
     ``catalog_by_source`` maps a source name to its (broadcast) catalog rows.
     """
@@ -47,7 +58,30 @@ def window_means_stream(streams: dict[str, DataFrame], sources: tuple[E.EventSou
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return E.window_means(rows)
+    return rows
+
+
+def window_means_stream(streams: dict[str, DataFrame], sources: tuple[E.EventSource, ...], catalog_by_source,
+                        windows: DataFrame) -> DataFrame:
+    """Running window means per (stay, source, feature) over the given event streams."""
+    return E.window_means(window_event_stream(streams, sources, catalog_by_source, windows))
+
+
+MEANS_KEYS: tuple[str, ...] = ("stay_id", "source", "feature_name")
+STAY_DAY = "stay_day"
+
+
+def window_means_by_day_stream(streams: dict[str, DataFrame], sources: tuple[E.EventSource, ...], catalog_by_source,
+                               windows: DataFrame) -> DataFrame:
+    """Running window means per (stay, source, feature), with the day of the stay's ICU admission.
+
+    The day depends on the stay alone, so grouping by it adds no groups; it names the table
+    partition each row lives in.
+    """
+    rows = window_event_stream(streams, sources, catalog_by_source, windows)
+    return rows.groupBy(*MEANS_KEYS, F.to_date("window_start").alias(STAY_DAY)).agg(
+        F.avg("value").alias("mean_value"), F.count("value").alias("n_values")
+    )
 
 
 def quarantine_stream(streams: dict[str, DataFrame], inputs) -> DataFrame:
@@ -74,6 +108,44 @@ def write_current_table(agg: DataFrame, table: str, checkpoint: str, available_n
     return w.start()
 
 
+def _existing(spark: SparkSession, table: str, schema) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException as e:
+        if (e.getCondition() or "").startswith("PATH_NOT_FOUND"):
+            return None
+        raise
+
+
+def upsert_by_partition(agg: DataFrame, table: str, checkpoint: str, keys: tuple[str, ...] = MEANS_KEYS,
+                        partition: str = STAY_DAY, available_now: bool = True) -> StreamingQuery:
+    """Keep ``table`` equal to the aggregate's current result, rewriting only the partitions a batch touches.
+
+    The aggregate runs in update mode, so a micro-batch holds the changed keys with their full
+    current values. For the partitions those keys live in, old rows of other keys are kept and
+    the batch's rows replace the rest; every other partition is left as it is.
+    """
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changed = batch.persist()
+        old = _existing(spark, table, changed.schema)
+        if old is None:
+            merged = changed
+        else:
+            # One row per partition value the batch touches: bounded by the days covered, not the rows.
+            touched = changed.select(partition).distinct()
+            kept = old.join(F.broadcast(touched), partition, "left_semi").join(changed.select(*keys), list(keys), "left_anti")
+            merged = kept.unionByName(changed)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition).parquet(table))
+        changed.unpersist()
+
+    w = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()
+
+
 def append_rows(rows: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each arriving row once to a Parquet table."""
     w = rows.writeStream.outputMode("append").format("parquet").option("path", table).option("checkpointLocation", checkpoint)

@@ -37,3 +37,49 @@ def test_stream_restart_equals_batch(spark, tmp_path):
     batch = run.long_means.where("source = 'chart'")
     cols = ["stay_id", "source", "feature_name", "mean_value", "n_values"]
     assert rows_of(spark.read.parquet(table), cols) == rows_of(batch, cols)
+
+
+def _write_arrival(spark, rows, arrivals, stage, name):
+    """One Parquet arrival file of chart events (made-up rows) with the declared chart schema."""
+    schema = SCHEMAS["chartevents"]
+    df = spark.createDataFrame(rows, "stay_id long, charttime timestamp_ntz, itemid long, valuenum double").select(
+        *[F.col(f.name).cast(f.dataType) if f.name in ("stay_id", "charttime", "itemid", "valuenum")
+          else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+    df.coalesce(1).write.parquet(stage)
+    (part,) = glob.glob(f"{stage}/part-*")
+    os.replace(part, f"{arrivals}/{name}.parquet")
+
+
+def _files(folder):
+    return sorted((os.path.relpath(p, folder), os.path.getmtime(p)) for p in glob.glob(f"{folder}/**/*.parquet", recursive=True))
+
+
+def test_upsert_rewrites_only_touched_days_and_equals_brute_force(spark, tmp_path):
+    import datetime as dt
+
+    chart = next(s for s in STUDY_SOURCES if s.name == "chart")
+    d1, d2 = dt.datetime(2180, 1, 1, 6), dt.datetime(2180, 2, 1, 6)
+    windows = spark.createDataFrame(
+        [(1, 10, d1, d1 + dt.timedelta(hours=24)), (2, 20, d2, d2 + dt.timedelta(hours=24))],
+        "stay_id long, hadm_id long, window_start timestamp_ntz, window_end timestamp_ntz",
+    )
+    catalog = spark.createDataFrame([("chart", 1, "heart_rate")], "source string, itemid long, feature_name string")
+    h = dt.timedelta(hours=1)
+    first = [(1, d1 + h, 1, 80.0), (2, d2 + h, 1, 60.0), (2, d2 + 2 * h, 1, 70.0), (1, d1 - h, 1, 999.0)]
+    second = [(1, d1 + 3 * h, 1, 100.0), (1, d1 + 4 * h, 1, float("nan"))]
+    arrivals, table, ck = str(tmp_path / "arrivals"), str(tmp_path / "means"), str(tmp_path / "ck")
+    os.makedirs(arrivals)
+    day2 = os.path.join(table, "stay_day=2180-02-01")
+    for i, rows in enumerate([first, second]):
+        _write_arrival(spark, rows, arrivals, str(tmp_path / f"stage-{i}"), f"arrival-{i}")
+        agg = S.window_means_by_day_stream({"chart": S.event_stream(spark, arrivals, chart)}, (chart,),
+                                           lambda name: catalog.where(F.col("source") == name), windows)
+        q = S.upsert_by_partition(agg, table, ck)
+        q.awaitTermination()
+        assert q.exception() is None
+        if i == 0:
+            before = _files(day2)
+    assert _files(day2) == before  # the second batch touched only the first day
+    got = rows_of(spark.read.parquet(table), ["stay_id", "source", "feature_name", "mean_value", "n_values"])
+    assert got == [(1, "chart", "heart_rate", 90.0, 2), (2, "chart", "heart_rate", 65.0, 2)]
