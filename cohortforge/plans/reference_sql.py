@@ -564,7 +564,40 @@ SELECT stay_id, subject_id, hadm_id, intime, outtime, los, first_careunit, last_
        discharge_location, anchor_age, hospital_expire_flag
 FROM cohort QUALIFY row_number() OVER (PARTITION BY subject_id ORDER BY intime, stay_id) = 1"""
 
+OUT_OF_RANGE_VALUES = "WITH " + COHORT_CTE + ",\n" + catalog_cte() + """,
+range_ev AS (
+  SELECT 'chart' AS source, c.stay_id AS key_id, c.charttime, c.itemid, c.valuenum AS value,
+         d.lownormalvalue AS low, d.highnormalvalue AS high
+  FROM chartevents c LEFT JOIN d_items d ON c.itemid = d.itemid
+  WHERE c.valuenum IS NOT NULL AND NOT isnan(c.valuenum) AND c.charttime IS NOT NULL
+  UNION ALL
+  SELECT 'output', o.stay_id, o.charttime, o.itemid, o.value, d.lownormalvalue, d.highnormalvalue
+  FROM outputevents o LEFT JOIN d_items d ON o.itemid = d.itemid
+  WHERE o.value IS NOT NULL AND NOT isnan(o.value) AND o.charttime IS NOT NULL
+  UNION ALL
+  SELECT 'lab', hadm_id, charttime, itemid, valuenum, ref_range_lower, ref_range_upper FROM labevents
+  WHERE valuenum IS NOT NULL AND NOT isnan(valuenum) AND charttime IS NOT NULL
+),
+range_win AS (
+  SELECT e.source, c.feature_name, e.value,
+         (e.low IS NOT NULL AND NOT isnan(e.low) AND e.high IS NOT NULL AND NOT isnan(e.high)) AS ranged,
+         e.low, e.high
+  FROM range_ev e
+  JOIN catalog c ON e.source = c.source AND e.itemid = c.itemid
+  JOIN windows w ON e.key_id = CASE WHEN e.source = 'lab' THEN w.hadm_id ELSE w.stay_id END
+  WHERE e.charttime BETWEEN w.window_start AND w.window_end
+)
+SELECT source, feature_name, count(*) AS n_values,
+       count(*) FILTER (WHERE ranged) AS n_with_range,
+       count(*) FILTER (WHERE ranged AND value < low) AS n_below,
+       count(*) FILTER (WHERE ranged AND value > high) AS n_above,
+       CASE WHEN count(*) FILTER (WHERE ranged) > 0 THEN
+         (count(*) FILTER (WHERE ranged AND value < low) + count(*) FILTER (WHERE ranged AND value > high))
+         / count(*) FILTER (WHERE ranged) END AS share_outside
+FROM range_win GROUP BY source, feature_name"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "out_of_range_values": OUT_OF_RANGE_VALUES,
     "cohort_first_stays": COHORT_FIRST_STAYS,
     "feature_value_ranges_by_unit": FEATURE_VALUE_RANGES_BY_UNIT,
     "stay_gaps": STAY_GAPS,

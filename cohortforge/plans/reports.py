@@ -570,3 +570,50 @@ def cohort_first_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     c = study_run(spark, data_dir).cohort
     firsts = CO.stay_gaps(c).where(F.col("previous_stay_id").isNull()).select("stay_id")
     return c.join(firsts, "stay_id", "left_semi").select(*[x for x in ELIGIBLE_COLUMNS if x in c.columns])
+
+
+def out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (source, feature), how many first-day values fall below or above their recorded normal range.
+
+    Lab rows carry their own reference range; chart and output values take the normal range of
+    their item in the item dictionary. A range counts only when both bounds are numbers. The
+    study's means pool normal and abnormal values alike, so this shows how much of each feature
+    is abnormal and where a range is missing altogether.
+    """
+    r = study_run(spark, data_dir)
+    lo, hi = F.col("lownormalvalue").cast("double"), F.col("highnormalvalue").cast("double")
+    # One row per item: a repeated item id keeps the range that sorts first, known bounds before missing ones.
+    best = F.min(F.struct(is_present(lo).alias("has_low"), lo.alias("low"), is_present(hi).alias("has_high"),
+                          hi.alias("high")))
+    normal = r._small(
+        r.t["d_items"].groupBy(F.col("itemid").cast("long").alias("itemid"))
+        .agg(best.alias("r"))
+        .select("itemid", F.col("r.low").alias("low"), F.col("r.high").alias("high"))
+    )
+    parts = []
+    for s in r.study.sources:
+        if "ref_range_lower" in r.t[s.table].columns and "ref_range_upper" in r.t[s.table].columns:
+            ev = r.in_window(s, extra=("ref_range_lower", "ref_range_upper")).select(
+                "source", "feature_name", "value", F.col("ref_range_lower").alias("low"),
+                F.col("ref_range_upper").alias("high"),
+            )
+        else:
+            ev = r.in_window(s).join(normal, "itemid", "left").select("source", "feature_name", "value", "low", "high")
+        parts.append(ev)
+    ev = parts[0]
+    for p in parts[1:]:
+        ev = ev.unionByName(p)
+    ranged = is_present(F.col("low")) & is_present(F.col("high"))
+    return (
+        ev.groupBy("source", "feature_name")
+        .agg(
+            F.count("*").alias("n_values"),
+            F.count(F.when(ranged, 1)).alias("n_with_range"),
+            F.count(F.when(ranged & (F.col("value") < F.col("low")), 1)).alias("n_below"),
+            F.count(F.when(ranged & (F.col("value") > F.col("high")), 1)).alias("n_above"),
+        )
+        .withColumn(
+            "share_outside",
+            F.when(F.col("n_with_range") > 0, (F.col("n_below") + F.col("n_above")) / F.col("n_with_range")),
+        )
+    )
