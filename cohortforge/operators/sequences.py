@@ -5,7 +5,8 @@ share of the table (one patient with very many stays, say) would then bound the
 single task. Here rows are range-partitioned on (key, order...) instead, so a large key spreads
 over as many partitions as its size needs; each partition finds the row before each of its rows
 locally, and the first row of a partition takes the last row of the nearest earlier non-empty
-partition, from a table with one row per partition.
+partition, from a table with one row per partition. The partitioned rows are checkpointed, so
+both reads see the same partition of every row.
 
 Ordering is ascending with nulls first throughout, the default of Spark's sorts and of struct
 comparison, so the range partitioning, the in-partition order and the partition edges agree.
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cohortforge.session import shared_root
+
 
 def previous_in_key(df: DataFrame, key: str, order: tuple[str, ...], carry: tuple[str, ...],
                     partitions: int | None = None, prefix: str = "previous_") -> DataFrame:
@@ -30,7 +33,11 @@ def previous_in_key(df: DataFrame, key: str, order: tuple[str, ...], carry: tupl
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id())
+    # The partitioned rows are read twice below. Two plans of one range partitioning may sample
+    # different bounds, so the rows and their partition ids are fixed once, in the shared
+    # checkpoint folder, which also survives the loss of executors.
+    shared_root(spark)
+    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     row = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(sort_cols)],
                    *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)])
 

@@ -189,6 +189,20 @@ def test_previous_in_key_matches_brute_force_with_a_hot_key(spark, partitions):
     assert {r.id: (r.previous_id, r.previous_v) for r in got.collect()} == want
 
 
+def test_previous_in_key_on_a_large_cached_self_joined_input(spark):
+    """Enough rows that range bounds come from a sample, and an input whose plan appears twice."""
+    from cohortforge.operators.sequences import previous_in_key
+
+    rng = random.Random(1)
+    rows = [(1 if i % 3 else rng.randint(2, 5000), rng.randint(0, 10**6), i, None) for i in range(100_000)]
+    df = spark.createDataFrame(rows, "k long, t long, id long, v double").repartition(8).persist()
+    joined = df.join(df.select("id"), "id")
+    got = previous_in_key(joined, "k", ("t", "id"), ("id",), partitions=16).select("id", "previous_id")
+    want = {i: p for i, (p, _) in _previous_brute_force(rows).items()}
+    assert {r.id: r.previous_id for r in got.collect()} == want
+    df.unpersist()
+
+
 def test_stay_gaps_and_readmitted_patients(spark):
     t0 = dt.datetime(2180, 1, 1)
     h = dt.timedelta(hours=1)
