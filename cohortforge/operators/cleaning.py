@@ -128,6 +128,10 @@ def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000, n_r
         F.col("b")[0].alias("lo"),
         F.col("b")[1].alias("hi"),
     )
+    # Merging quantile sketches depends on the order partial results arrive, so two evaluations
+    # may bracket differently; the bracket that is checked must be the one that is used. It has
+    # one row per column, so it is fixed once on the driver.
+    stats = spark.createDataFrame(stats.collect(), stats.schema)
     check = (
         vals.join(F.broadcast(stats), "column_name")
         .groupBy("column_name")
