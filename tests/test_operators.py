@@ -256,3 +256,17 @@ def test_outcome_counts_hot_key_path_matches_list_path(spark):
     for limit in (1_000, 2, 1):
         got = {r.outcome: r.n_rows for r in Q.outcome_counts(events, lab, items, windows, limit).collect()}
         assert got == want, limit
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 3), st.integers(0, 5)), min_size=1, max_size=60),
+    st.integers(1, 6),
+)
+def test_previous_in_key_property(spark, keys_and_times, partitions):
+    from cohortforge.operators.sequences import previous_in_key
+
+    rows = [(k, t, i, float(i)) for i, (k, t) in enumerate(keys_and_times)]
+    df = spark.createDataFrame(rows, "k long, t long, id long, v double")
+    got = previous_in_key(df, "k", ("t", "id"), ("id", "v"), partitions=partitions)
+    assert {r.id: (r.previous_id, r.previous_v) for r in got.collect()} == _previous_brute_force(rows)
