@@ -129,6 +129,9 @@ def upsert_by_partition(agg: DataFrame, table: str, checkpoint: str, keys: tuple
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = batch.persist()
+        if changed.isEmpty():
+            changed.unpersist()
+            return
         old = _existing(spark, table, changed.schema)
         if old is None:
             merged = changed
