@@ -77,3 +77,31 @@ def test_mortality_model_quality_on_larger_cohort(spark, data_root):
         pytest.skip("the quality bound applies to cohorts of at least 1,000 stays")
     scored = R.mortality_risk_model(spark, folder)
     assert roc_auc(scored, run.cohort.select("stay_id", LABEL)) >= 0.70
+
+
+def test_mortality_model_learns_a_planted_signal_on_held_out_patients(spark):
+    """Made-up stays where death follows one feature: the held-out ranking must find it.
+
+    discharge_location gives the outcome away and must not be used, so a leak would show as a
+    near-perfect score.
+    """
+    import random
+
+    from cohortforge.operators.model import mortality_risk
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(2000):
+        lactate = rng.uniform(0.5, 8.0)
+        died = 1 if rng.random() < 1 / (1 + np.exp(-(lactate - 4.0) * 1.5)) else 0
+        rows.append((i, 100_000 + i, 200_000 + i, lactate, rng.gauss(0, 1), rng.choice(["MICU", "SICU", "null"]),
+                     "HOME" if not died else "DIED", died))
+    data = spark.createDataFrame(
+        rows,
+        "stay_id long, subject_id long, hadm_id long, lactate double, noise double, first_careunit string, "
+        "discharge_location string, hospital_expire_flag long",
+    )
+    scored = mortality_risk(data, seed=3)
+    auc = roc_auc(scored, data.select("stay_id", LABEL))
+    assert 0.85 <= auc < 0.99
+    assert scored.where("in_test").count() > 200
