@@ -69,7 +69,7 @@ def canonical_lines(text: Column) -> Column:
     for other, usual in EQUIVALENTS:
         text = F.replace(text, F.lit(other), F.lit(usual))
     lines = F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n©]+", " "), "\n")
-    lines = F.filter(F.transform(lines, F.trim), lambda line: line != "")
+    lines = F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
     notice = lambda line: line.startswith("copyright ") | line.startswith("c ") | line.startswith("©") | (line == "all rights reserved")
     return F.filter(lines, lambda line: ~notice(line))
 
