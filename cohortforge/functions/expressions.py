@@ -42,6 +42,9 @@ def null_tokens_to_null(text: Column, tokens: tuple[str, ...] = NULL_TOKENS) ->
     return F.when(text.isin(*tokens), F.lit(None).cast("string")).otherwise(text)
 
 
+ISO_TIME_TEXT = r"^\s*\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?\s*$"
+
+
 def lenient_double(text: Column) -> Column:
     """Number from plain decimal text; anything else ('1d', '___', 'NaN') becomes null."""
     return F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
@@ -52,9 +55,14 @@ def lenient_long(text: Column) -> Column:
     return F.regexp_extract(text, INTEGRAL_TEXT, 1).try_cast("long")
 
 
-def lenient_timestamp(text: Column) -> Column:
-    """ISO timestamp without time zone; unparsable text becomes null."""
-    return text.try_cast("timestamp_ntz")
+def lenient_timestamp(text: Column, time_format: str | None = None) -> Column:
+    """Timestamp without time zone from ISO text, or from text in ``time_format`` (Spark's pattern letters).
+
+    Anything else becomes null, also a time with an offset, which could not be kept.
+    """
+    if time_format:
+        return F.try_to_timestamp(text, F.lit(time_format)).cast("timestamp_ntz")
+    return F.when(text.rlike(ISO_TIME_TEXT), F.trim(text).try_cast("timestamp_ntz"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

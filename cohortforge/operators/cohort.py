@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.functions import days_between, hours_after, is_present
+from cohortforge.functions import days_between, hours_after, is_present, lenient_timestamp
 
 STAY_COLUMNS = ("subject_id", "hadm_id", "stay_id", "first_careunit", "last_careunit", "intime", "outtime", "los")
 ADMISSION_COLUMNS = (
@@ -108,7 +108,7 @@ def parse_times_strictly(df: DataFrame, columns: tuple[str, ...] = COHORT_TIME_C
     out = []
     for c in df.columns:
         if c in wanted:
-            parsed = F.col(c).try_cast("timestamp_ntz")
+            parsed = lenient_timestamp(F.col(c).cast("string"))
             bad = F.col(c).isNotNull() & parsed.isNull()
             out.append(F.when(bad, F.raise_error(F.concat(F.lit(f"unparsable {c}: "), F.col(c).cast("string"))))
                        .otherwise(parsed).cast("timestamp_ntz").alias(c))

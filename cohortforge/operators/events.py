@@ -21,20 +21,25 @@ from cohortforge.functions.expressions import seconds_between
 
 @dataclass(frozen=True)
 class EventSource:
-    """An event table: its source name, join key (stay or admission), time and numeric value columns."""
+    """An event table: its source name, join key (stay or admission), time and numeric value columns.
+
+    ``dictionary`` and ``label`` name the table and column in which the source's items are described.
+    """
 
     name: str
     table: str
     key: str
     value: str
     time: str = "charttime"
+    dictionary: str = "d_items"
+    label: str = "label"
 
 
 # Event sources of the study, in precedence order: chart, then output, then lab.
 STUDY_SOURCES: tuple[EventSource, ...] = (
     EventSource("chart", "chartevents", "stay_id", "valuenum"),
     EventSource("output", "outputevents", "stay_id", "value"),
-    EventSource("lab", "labevents", "hadm_id", "valuenum"),
+    EventSource("lab", "labevents", "hadm_id", "valuenum", dictionary="d_labitems"),
 )
 
 
@@ -100,11 +105,13 @@ def hourly_means(in_window: DataFrame, hours: int = 24) -> DataFrame:
 def multi_window_means(in_longest: DataFrame, hours: tuple[float, ...]) -> DataFrame:
     """Means over several windows from ICU admission in one pass over the rows of the longest window.
 
-    Each row is expanded to the windows that contain it, so the events are joined once.
+    Each row is expanded to the windows that contain it, so the events are joined once. ``window_hours`` holds whole
+    numbers where all windows are whole hours, else doubles.
     """
-    flags = F.array(*[F.when(F.col("charttime") <= hours_after(F.col("window_start"), h), F.lit(h)) for h in hours])
+    hour_type = "long" if all(float(h).is_integer() for h in hours) else "double"
+    flags = F.array(*[F.when(F.col("charttime") <= hours_after(F.col("window_start"), h), F.lit(h).cast(hour_type)) for h in hours])
     return (
         in_longest.withColumn("window_hours", F.explode(F.array_compact(flags)))
-        .groupBy("stay_id", F.col("window_hours").cast("long").alias("window_hours"), "source", "feature_name")
+        .groupBy("stay_id", "window_hours", "source", "feature_name")
         .agg(F.avg("value").alias("mean_value"), F.count("value").alias("n_values"))
     )

@@ -19,8 +19,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The table, persisted and marked for broadcast when it holds at most ``max_rows`` rows.
 
-    The count stops reading once the limit is passed, so a large table costs a bounded probe.
+    Every partition is counted where it lies, so no rows move.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.limit(max_rows + 1).count()
-    return F.broadcast(kept) if n <= max_rows else kept
+    return F.broadcast(kept) if kept.count() <= max_rows else kept

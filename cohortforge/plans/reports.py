@@ -5,6 +5,9 @@ small, bounded tables that decide the shape of the wide dataset.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from cohortforge.operators import features as FE
 from cohortforge.operators import quality as Q
 from cohortforge.operators.model import mortality_risk
 from cohortforge.plans.study import SEPSIS_STUDY, Study, StudyRun
-from cohortforge.session import fresh_folder
+from cohortforge.session import fresh_folder, shared_root
 from cohortforge.sources import versioned as V
 from cohortforge.sources.tables import TABLE_NAMES, load_tables, read_table
 
@@ -130,7 +133,7 @@ def numeric_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catalog(spark: SparkSession, data_dir: str, rules: tuple[K.FeatureRule, ...]) -> DataFrame:
     t = load_tables(spark, data_dir, ("d_items", "d_labitems"))
-    return K.build_catalog(t["d_items"], t["d_labitems"], rules)
+    return K.build_catalog(t, rules)
 
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +167,7 @@ def custom_rule_catalog(spark: SparkSession, data_dir: str, rules: tuple[K.Featu
 def uncatalogued_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric chart and output items seen in events that no rule maps, with event counts."""
     t = load_tables(spark, data_dir, ("d_items", "d_labitems", "chartevents", "outputevents"))
-    cat = K.build_catalog(t["d_items"], t["d_labitems"], K.SEPSIS_RULES)
+    cat = K.build_catalog(t, K.SEPSIS_RULES)
     return Q.uncatalogued_items(t["chartevents"], "chart", t["d_items"], cat).unionByName(
         Q.uncatalogued_items(t["outputevents"], "output", t["d_items"], cat)
     )
@@ -191,9 +194,12 @@ def window_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _source_means(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    return study_run(spark, data_dir).long_means.where(F.col("source") == source).select(
-        "stay_id", "feature_name", "mean_value", "n_values"
+    """Window means of one source; the other sources' tables are not opened."""
+    study = SEPSIS_STUDY.with_(
+        rules=tuple(r for r in SEPSIS_STUDY.rules if r.source == source),
+        sources=tuple(s for s in SEPSIS_STUDY.sources if s.name == source),
     )
+    return study_run(spark, data_dir, study).long_means.select("stay_id", "feature_name", "mean_value", "n_values")
 
 
 def chart_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +264,7 @@ def window_feature_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each feature per hour since ICU admission over the first 24 hours."""
     r = study_run(spark, data_dir)
-    return E.hourly_means(r.window_events, int(r.study.window_hours))
+    return E.hourly_means(r.window_events, math.ceil(r.study.window_hours))
 
 
 MULTI_WINDOW_HOURS: tuple[float, ...] = (6, 12, 24, 48)
@@ -307,17 +313,27 @@ def quarantine_inputs(r: StudyRun):
     stays = r._small(r.t["icustays"].select("stay_id").where(F.col("stay_id").isNotNull()).distinct())
     flags = {"d_items": r._small(Q.item_numeric_flags(r.t["d_items"])),
              "d_labitems": r._small(Q.item_numeric_flags(r.t["d_labitems"]))}
-    return [(s, stays, flags[K.SOURCE_DICTIONARY[s.name]]) for s in r.study.sources]
+    return [(s, stays, flags[s.dictionary]) for s in r.study.sources]
+
 
+def event_quarantine(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Event rows with a defect and the first defect found, written to a quarantine table and read back.
 
-def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event rows with a defect and the first defect found."""
+    ``table`` is a new folder for the table; by default one under the shared root. ``usable_events`` gives the other rows.
+    """
     r = study_run(spark, data_dir)
-    out = None
-    for s, stays, flags in quarantine_inputs(r):
-        part = Q.quarantine_rows(Q.quarantine_reasons(r.t[s.table], s, stays, flags), s)
-        out = part if out is None else out.unionByName(part)
-    return out
+    table = table or fresh_folder(spark, "quarantine")
+    parts = [Q.quarantine_rows(Q.quarantine_reasons(r.t[s.table], s, stays, flags), s) for s, stays, flags in quarantine_inputs(r)]
+    reduce(DataFrame.unionByName, parts).write.parquet(table)
+    return spark.read.parquet(table)
+
+
+def usable_events(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """The rows of one event source that the quarantine leaves, with all their columns."""
+    r = study_run(spark, data_dir)
+    s, stays, flags = next(x for x in quarantine_inputs(r) if x[0].name == source)
+    columns = r.t[s.table].columns
+    return Q.quarantine_reasons(r.t[s.table], s, stays, flags).where("reason is null").select(*columns)
 
 
 # ---- the wide table and cleaning ----------------------------------------------------------------
@@ -534,6 +550,7 @@ def feature_value_ranges_by_unit(spark: SparkSession, data_dir: str) -> DataFram
     shows each unit's share of stays and the range of its per-stay means, so the effect of pooling
     can be sized. An unrecorded unit (null) counts as a unit of its own.
     """
+    shared_root(spark)
     r = study_run(spark, data_dir)
     parts = [r.in_window(s, extra=("valueuom",)) for s in r.study.sources]
     ev = parts[0]
@@ -541,7 +558,7 @@ def feature_value_ranges_by_unit(spark: SparkSession, data_dir: str) -> DataFram
         ev = ev.unionByName(p)
     per_stay = ev.groupBy("stay_id", "source", "feature_name", F.col("valueuom").alias("unit")).agg(
         F.avg("value").alias("mean_value"), F.count("value").alias("n_values")
-    )
+    ).checkpoint()  # read twice below, the events once
     # At most one row per (source, feature) of the rule set, so broadcasting it is bounded by the rules.
     mixed = (
         per_stay.groupBy("source", "feature_name")
@@ -565,11 +582,10 @@ def cohort_first_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort with only each patient's first eligible stay (earliest ICU admission, then lowest stay id).
 
     The study keeps every qualifying stay; one stay per patient is the usual alternative when
-    rows must be independent. Stays without a previous cohort stay of the same patient are kept.
+    rows must be independent.
     """
     c = study_run(spark, data_dir).cohort
-    firsts = CO.stay_gaps(c).where(F.col("previous_stay_id").isNull()).select("stay_id")
-    return c.join(firsts, "stay_id", "left_semi").select(*[x for x in ELIGIBLE_COLUMNS if x in c.columns])
+    return CO.keep_first(c, "subject_id", ("intime", "stay_id")).select(*[x for x in ELIGIBLE_COLUMNS if x in c.columns])
 
 
 def out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,9 +78,9 @@ SEPSIS_STUDY = Study()
 
 
 def _fits(df: DataFrame, max_rows: int) -> bool:
-    """Persist ``df`` and tell whether a bounded probe found at most ``max_rows`` rows."""
+    """Persist ``df`` and tell whether it has at most ``max_rows`` rows."""
     df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 class StudyRun:
@@ -120,7 +120,9 @@ class StudyRun:
     @cached_property
     def cohort(self) -> DataFrame:
         """Eligible stays, one row per stay, with the derived duration columns; persisted."""
-        c = CO.select_cohort(self.joined, self.cases, self.study.eligibility)
+        # Tables read from text keep these times as text until eligibility is known.
+        text = tuple(f.name for f in self.joined.schema if f.name in CO.COHORT_TIME_COLUMNS and f.dataType.typeName() == "string")
+        c = CO.select_cohort(self.joined, self.cases, self.study.eligibility, text)
         return self._keep(c.withColumns(CO.duration_columns()))
 
     @cached_property
@@ -133,14 +135,14 @@ class StudyRun:
         return self._small(w)
 
     def _small(self, df: DataFrame) -> DataFrame:
-        """``df`` marked for broadcast when a bounded count shows it small; otherwise left to a shuffle join."""
+        """``df`` marked for broadcast when a count shows it small; otherwise left to a shuffle join."""
         df = self._keep(df)
         return F.broadcast(df) if _fits(df, self.study.broadcast_rows) else df
 
     # ---- catalog and events -----------------------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:
-        cat = K.build_catalog(self.t["d_items"], self.t["d_labitems"], self.study.rules)
+        cat = K.build_catalog(self.t, self.study.rules, self.study.sources)
         if self.study.on_ambiguous == "error":
             K.check_unambiguous(cat)
         return self._keep(cat)

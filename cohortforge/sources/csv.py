@@ -12,6 +12,8 @@ spread over the cluster by the next shuffle. Prefer Parquet or many-part CSV for
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,35 +34,44 @@ READ_OPTIONS = {
 }
 
 
+def literal_path(path: str) -> str:
+    """The path with its wildcard characters escaped, so that Spark takes them as they are."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def read_raw_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """All columns as text, named by the header; the file's own column order is irrelevant."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    paths = [literal_path(p) for p in ([path] if isinstance(path, str) else path)]
+    # Spark would take a multi-line file's path for a pattern again when it looks for the header.
+    header = spark.read.options(**READ_OPTIONS | {"multiLine": "false"}).csv(paths).schema
+    return spark.read.options(**READ_OPTIONS).schema(header).csv(paths) if len(header) else spark.createDataFrame([], header)
 
 
-def lenient_cast(text, dtype: T.DataType):
+def lenient_cast(text, dtype: T.DataType, time_format: str | None = None):
     text = null_tokens_to_null(text, NULL_TOKENS)
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         return lenient_long(text).cast(dtype)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return lenient_double(text).cast(dtype)
     if isinstance(dtype, T.TimestampNTZType):
-        return lenient_timestamp(text)
+        return lenient_timestamp(text, time_format)
     return text.cast(dtype)
 
 
-def apply_schema(raw: DataFrame, schema: T.StructType) -> DataFrame:
-    """Declared columns matched by name and cast leniently; extra columns are ignored."""
+def apply_schema(raw: DataFrame, schema: T.StructType, time_format: str | None = None) -> DataFrame:
+    """Declared columns matched by name and cast leniently; extra columns are ignored. Times are ISO unless a format is given."""
     present = set(raw.columns)
-    return raw.select(*[lenient_cast(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields if f.name in present])
+    return raw.select(*[lenient_cast(F.col(f"`{f.name}`"), f.dataType, time_format).alias(f.name) for f in schema.fields if f.name in present])
 
 
-def read_csv_table(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
-    return apply_schema(read_raw_csv(spark, path), schema)
+def read_csv_table(spark: SparkSession, path: str | list[str], schema: T.StructType,
+                   time_format: str | None = None) -> DataFrame:
+    return apply_schema(read_raw_csv(spark, path), schema, time_format)
 
 
 def _missing(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.options(**READ_OPTIONS).csv(path)
+        read_raw_csv(spark, path)
         return False
     except AnalysisException as e:
         if (e.getCondition() or "").startswith("PATH_NOT_FOUND"):
@@ -82,17 +93,17 @@ def source_candidates(folder: str, name: str) -> list[str]:
     return [f"{folder}/{name}.csv.gz", f"{folder}/{name}.csv"]
 
 
-def read_source(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> tuple[DataFrame, str]:
-    """A source from the first of its candidate files that exists, and the path read."""
-    path = first_existing(spark, source_candidates(folder, name))
-    return read_csv_table(spark, path, schema), path
+def published_candidates(folder: str, name: str) -> list[str]:
+    """Candidate files in the published ``hosp`` and ``icu`` folders, then in ``folder`` itself."""
+    folder = folder.rstrip("/")
+    return [c for f in (f"{folder}/hosp", f"{folder}/icu", folder) for c in source_candidates(f, name)]
 
 
-def null_cell_count(df: DataFrame) -> DataFrame:
-    """One row: the number of null cells over all columns."""
-    if not df.columns:
-        return df.agg(F.lit(0).cast("long").alias("n_null_cells"))
-    return df.agg(sum((F.count(F.when(F.col(f"`{c}`").isNull(), 1)) for c in df.columns), F.lit(0)).alias("n_null_cells"))
+def read_source(spark: SparkSession, folder: str, name: str, schema: T.StructType,
+                candidates: Callable[[str, str], list[str]] = source_candidates) -> tuple[DataFrame, str]:
+    """A source from the first of its candidate files that exists, and the path read."""
+    path = first_existing(spark, candidates(folder, name))
+    return read_csv_table(spark, path, schema), path
 
 
 CHECK_SCHEMA = "table string, ok boolean, n_rows bigint, n_columns bigint, error string"
@@ -114,7 +125,7 @@ def check_sources(spark: SparkSession, paths: list[str]) -> DataFrame:
             n = raw.count()
             rows.append((table, True, n, n_cols, None))
         except Exception as e:
-            rows.append((table, False, None, None, f"{type(e).__name__}: {str(e).splitlines()[0][:500]}"))
+            rows.append((table, False, None, None, f"{type(e).__name__}: {e}"))
     return spark.createDataFrame(rows, CHECK_SCHEMA)
 
 

@@ -106,8 +106,21 @@ def load_tables(spark: SparkSession, data_dir: str, names: tuple[str, ...] = TAB
     return SourceTables(spark, names, lambda n: read_table(spark, data_dir, n))
 
 
+# Times that decide about a study's stays: kept as text when read from text files, so that the study can
+# fail on unreadable ones of eligible stays instead of taking them for missing.
+COHORT_TIMES = {"admissions": ("admittime", "dischtime", "deathtime"), "icustays": ("intime", "outtime")}
+
+
 def load_csv_tables(spark: SparkSession, folder: str, names: tuple[str, ...] = TABLE_NAMES) -> SourceTables:
-    """The source tables from header CSV files ``<folder>/<name>.csv.gz`` (or ``.csv``), read by column name."""
-    from cohortforge.sources.csv import read_source
+    """The source tables from header CSV files (``<name>.csv.gz``, else ``<name>.csv``), read by column name.
+
+    Each file is looked for in the ``hosp`` and ``icu`` subfolders, then in ``folder`` itself. Cohort times stay text.
+    """
+    from cohortforge.sources.csv import published_candidates, read_source
+
+    def open_table(name: str) -> DataFrame:
+        text = COHORT_TIMES.get(name, ())
+        schema = T.StructType([T.StructField(f.name, S if f.name in text else f.dataType) for f in SCHEMAS[name].fields])
+        return read_source(spark, folder, name, schema, published_candidates)[0]
 
-    return SourceTables(spark, names, lambda n: read_source(spark, folder, n, SCHEMAS[n])[0])
+    return SourceTables(spark, names, open_table)

@@ -10,11 +10,9 @@ state before committing, so a stopped query neither loses nor double-counts rows
 
 Two ways to keep the means table current:
 
-- ``upsert_by_partition`` (update output mode): each micro-batch carries only the keys whose
-  means changed, with their full current values. They replace their old rows in a Parquet table
-  partitioned by the day of the stay's ICU admission, and only the days touched by the batch are
-  rewritten (dynamic partition overwrite). New events mostly belong to recent stays, so a batch
-  rewrites a few days, not the table. Replaying a batch writes the same rows again.
+- ``write_changes`` (update output mode): each micro-batch carries only the keys whose means changed, with
+  their full current values, and is written to a folder of its own. ``current_rows`` reads the latest row of
+  each key. A batch replayed after a stop replaces its own folder and nothing else.
 - ``write_current_table`` (complete output mode): the whole result replaces the table after every
   micro-batch. Simple, but each batch rewrites every (stay, source, feature) row.
 
@@ -24,7 +22,6 @@ checkpoint protocol.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,14 +31,15 @@ from cohortforge.operators import quality as Q
 from cohortforge.sources.tables import SCHEMAS
 
 
-def event_stream(spark: SparkSession, folder: str, src: E.EventSource, files_per_trigger: int = 1) -> DataFrame:
-    """Parquet event files arriving in ``folder``, read oldest first with the table's declared schema."""
-    return (
-        spark.readStream.schema(SCHEMAS[src.table])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(folder)
-    )
+def event_stream(spark: SparkSession, folder: str, src: E.EventSource, files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet event files arriving in ``folder``, read oldest first with the table's declared schema.
+
+    A micro-batch takes all new files unless ``files_per_trigger`` limits them.
+    """
+    reader = spark.readStream.schema(SCHEMAS[src.table]).option("latestFirst", "false")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def window_event_stream(streams: dict[str, DataFrame], sources: tuple[E.EventSource, ...], catalog_by_source,
@@ -68,20 +66,6 @@ def window_means_stream(streams: dict[str, DataFrame], sources: tuple[E.EventSou
 
 
 MEANS_KEYS: tuple[str, ...] = ("stay_id", "source", "feature_name")
-STAY_DAY = "stay_day"
-
-
-def window_means_by_day_stream(streams: dict[str, DataFrame], sources: tuple[E.EventSource, ...], catalog_by_source,
-                               windows: DataFrame) -> DataFrame:
-    """Running window means per (stay, source, feature), with the day of the stay's ICU admission.
-
-    The day depends on the stay alone, so grouping by it adds no groups; it names the table
-    partition each row lives in.
-    """
-    rows = window_event_stream(streams, sources, catalog_by_source, windows)
-    return rows.groupBy(*MEANS_KEYS, F.to_date("window_start").alias(STAY_DAY)).agg(
-        F.avg("value").alias("mean_value"), F.count("value").alias("n_values")
-    )
 
 
 def quarantine_stream(streams: dict[str, DataFrame], inputs) -> DataFrame:
@@ -108,47 +92,31 @@ def write_current_table(agg: DataFrame, table: str, checkpoint: str, available_n
     return w.start()
 
 
-def _existing(spark: SparkSession, table: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(table)
-    except AnalysisException as e:
-        if (e.getCondition() or "").startswith("PATH_NOT_FOUND"):
-            return None
-        raise
+def write_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Write a micro-batch to its own folder. A replay after a stop replaces what the stopped write left there."""
+    batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def upsert_by_partition(agg: DataFrame, table: str, checkpoint: str, keys: tuple[str, ...] = MEANS_KEYS,
-                        partition: str = STAY_DAY, available_now: bool = True) -> StreamingQuery:
-    """Keep ``table`` equal to the aggregate's current result, rewriting only the partitions a batch touches.
+def write_changes(agg: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Add the rows that each micro-batch changes to ``table``; ``current_rows`` reads the latest of each key.
 
-    The aggregate runs in update mode, so a micro-batch holds the changed keys with their full
-    current values. For the partitions those keys live in, old rows of other keys are kept and
-    the batch's rows replace the rest; every other partition is left as it is.
+    The aggregate runs in update mode, so a batch holds full current values. No batch touches another one's files, so a
+    stop at any point loses nothing.
     """
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.persist()
-        if changed.isEmpty():
-            changed.unpersist()
-            return
-        old = _existing(spark, table, changed.schema)
-        if old is None:
-            merged = changed
-        else:
-            # One row per partition value the batch touches: bounded by the days covered, not the rows.
-            touched = changed.select(partition).distinct()
-            kept = old.join(F.broadcast(touched), partition, "left_semi").join(changed.select(*keys), list(keys), "left_anti")
-            merged = kept.unionByName(changed)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(table))
-        changed.unpersist()
-
-    w = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    w = agg.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, table, batch_id))
+    w = w.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
+def current_rows(spark: SparkSession, table: str, keys: tuple[str, ...] = MEANS_KEYS) -> DataFrame:
+    """The latest row of each key in a table of changes."""
+    rows = spark.read.parquet(table)
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    return latest.select(*keys, "latest.*")
+
+
 def append_rows(rows: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each arriving row once to a Parquet table."""
     w = rows.writeStream.outputMode("append").format("parquet").option("path", table).option("checkpointLocation", checkpoint)

@@ -3,6 +3,8 @@
 import glob
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cohortforge.operators.events import STUDY_SOURCES
@@ -51,11 +53,8 @@ def _write_arrival(spark, rows, arrivals, stage, name):
     os.replace(part, f"{arrivals}/{name}.parquet")
 
 
-def _files(folder):
-    return sorted((os.path.relpath(p, folder), os.path.getmtime(p)) for p in glob.glob(f"{folder}/**/*.parquet", recursive=True))
-
-
-def test_upsert_rewrites_only_touched_days_and_equals_brute_force(spark, tmp_path):
+def test_a_stop_during_a_write_loses_nothing(spark, tmp_path, monkeypatch):
+    """The job dies after part of its second batch is written; a restart must give the means over all rows."""
     import datetime as dt
 
     chart = next(s for s in STUDY_SOURCES if s.name == "chart")
@@ -67,19 +66,28 @@ def test_upsert_rewrites_only_touched_days_and_equals_brute_force(spark, tmp_pat
     catalog = spark.createDataFrame([("chart", 1, "heart_rate")], "source string, itemid long, feature_name string")
     h = dt.timedelta(hours=1)
     first = [(1, d1 + h, 1, 80.0), (2, d2 + h, 1, 60.0), (2, d2 + 2 * h, 1, 70.0), (1, d1 - h, 1, 999.0)]
-    second = [(1, d1 + 3 * h, 1, 100.0), (1, d1 + 4 * h, 1, float("nan"))]
+    second = [(1, d1 + 3 * h, 1, 100.0), (1, d1 + 24 * h, 1, 120.0), (1, d1 + 4 * h, 1, float("nan"))]
     arrivals, table, ck = str(tmp_path / "arrivals"), str(tmp_path / "means"), str(tmp_path / "ck")
     os.makedirs(arrivals)
-    day2 = os.path.join(table, "stay_day=2180-02-01")
-    for i, rows in enumerate([first, second]):
-        _write_arrival(spark, rows, arrivals, str(tmp_path / f"stage-{i}"), f"arrival-{i}")
-        agg = S.window_means_by_day_stream({"chart": S.event_stream(spark, arrivals, chart)}, (chart,),
-                                           lambda name: catalog.where(F.col("source") == name), windows)
-        q = S.upsert_by_partition(agg, table, ck)
+    write = S.write_batch
+
+    def run():
+        stream = {"chart": S.event_stream(spark, arrivals, chart)}
+        agg = S.window_means_stream(stream, (chart,), lambda name: catalog.where(F.col("source") == name), windows)
+        q = S.write_changes(agg, table, ck)
         q.awaitTermination()
-        assert q.exception() is None
-        if i == 0:
-            before = _files(day2)
-    assert _files(day2) == before  # the second batch touched only the first day
-    got = rows_of(spark.read.parquet(table), ["stay_id", "source", "feature_name", "mean_value", "n_values"])
-    assert got == [(1, "chart", "heart_rate", 90.0, 2), (2, "chart", "heart_rate", 65.0, 2)]
+
+    def broken(batch, table, batch_id):
+        write(batch.withColumn("mean_value", F.lit(-1.0)), table, batch_id)
+        raise RuntimeError("stopped")
+
+    _write_arrival(spark, first, arrivals, str(tmp_path / "stage-0"), "arrival-0")
+    run()
+    _write_arrival(spark, second, arrivals, str(tmp_path / "stage-1"), "arrival-1")
+    monkeypatch.setattr(S, "write_batch", broken)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(S, "write_batch", write)
+    run()
+    got = rows_of(S.current_rows(spark, table), ["stay_id", "source", "feature_name", "mean_value", "n_values"])
+    assert got == [(1, "chart", "heart_rate", 100.0, 3), (2, "chart", "heart_rate", 65.0, 2)]
