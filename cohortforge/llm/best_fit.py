@@ -46,15 +46,19 @@ class CapacityTree:
         return room, self.bins[room].pop()
 
 
-def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
+def best_fit_decreasing(
+    lengths: Sequence[int], capacity: int, order: Sequence[int] | None = None
+) -> tuple[np.ndarray, np.ndarray, int]:
     """Bin and offset of each length (1 to ``capacity``), and the number of bins.
 
     The longest come first, equal ones in the order given, and each goes where it leaves the least room.
+    ``order`` lists the positions in another order of placement.
     """
     lengths = np.asarray(lengths, np.int64)
+    order = np.argsort(-lengths, kind="stable") if order is None else np.asarray(order, np.int64)
     place, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     tree, used = CapacityTree(capacity), 0
-    for i in np.argsort(-lengths, kind="stable").tolist():
+    for i in order.tolist():
         length = int(lengths[i])
         room, number = tree.take(length) or (capacity, used)
         used = max(used, number + 1)
@@ -83,3 +87,19 @@ def bins_needed(lengths: Sequence[int], capacity: int) -> int:
         scaled = np.where(whole, size * (parts - 1), size * parts // capacity * capacity)
         best = max(best, int(-(-(count * scaled).sum() // (capacity * (parts - 1)))))
     return best
+
+
+def repacked(lengths: Sequence[int], capacity: int, tries: int, seed: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The best of up to ``tries`` more packings in nearly decreasing order, stopping at ``bins_needed``.
+
+    Each try shortens every length by a random share, up to a half at first and all of it in the end, before sorting.
+    """
+    lengths = np.asarray(lengths, np.int64)
+    best, bound = best_fit_decreasing(lengths, capacity), bins_needed(lengths, capacity)
+    rng = np.random.default_rng(seed)
+    for share in np.linspace(0.5, 1, tries):
+        if best[2] <= bound:
+            break
+        order = np.argsort(-lengths * (1 - share * rng.random(len(lengths))), kind="stable")
+        best = min(best, best_fit_decreasing(lengths, capacity, order), key=lambda packing: packing[2])
+    return best

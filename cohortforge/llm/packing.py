@@ -3,7 +3,8 @@
 Only piece lengths matter for packing, so the texts are read once and never shuffled. Pieces are dealt into large
 random partitions. Each is packed best fit decreasing and compared with a lower bound on its sequences. Where
 they agree, no packing of that partition does better. Partitions with a gap give up the pieces of their unfilled
-sequences, exchange them in new partitions and pack them again, for as long as that saves sequences.
+sequences, exchange them in new partitions and pack them again, now also in nearly decreasing orders, for as long as
+that saves sequences.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.llm.best_fit import best_fit_decreasing, bins_needed
+from cohortforge.llm.best_fit import bins_needed, repacked
 from cohortforge.llm.tokens import pieces, text_encoder, tokenizer_json
 from cohortforge.session import shared_root
 
 SEQUENCE_TOKENS = 1024
 PARTITION_PIECES = 200_000
+REPACKING_ORDERS = 20
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = PIECE + ", sequence_id long, offset long, gap boolean, filled boolean"
 
@@ -51,7 +53,7 @@ def _packed(rows: DataFrame, partitions: int, attempt: int, capacity: int) -> Da
     def pack(key: tuple, table: pa.Table) -> pa.Table:
         table = table.select(["doc_id", "piece", "start", "length", "ids_crc32"]).sort_by([("doc_id", "ascending"), ("piece", "ascending")])
         lengths = table.column("length").to_numpy()
-        place, offset, used = best_fit_decreasing(lengths, capacity)
+        place, offset, used = repacked(lengths, capacity, REPACKING_ORDERS if attempt else 0, attempt)
         fill = [0] * used
         for number, length in zip(place.tolist(), lengths.tolist()):
             fill[number] += length

@@ -7,7 +7,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cohortforge.llm.best_fit import best_fit_decreasing, bins_needed
+from cohortforge.llm.best_fit import best_fit_decreasing, bins_needed, repacked
 from cohortforge.llm.packing import packed_pieces
 from cohortforge.llm.piece_transducer import MODEL_FILE, PieceTransducer, encoded_texts, model_bytes
 from cohortforge.llm.token_matrices import token_matrices
@@ -109,3 +109,11 @@ def test_token_matrices_give_back_every_document(spark, reference_ids):
     joined = {i: [t for s in sorted(parts) for t in parts[s]] for i, parts in found.items()}
     assert joined == {r.doc_id: reference_ids(r.text) for r in docs.collect()}
     assert token_matrices(documents(spark, []), tokenizer_json()).count() == 0
+
+
+def test_repacking_closes_a_gap_that_decreasing_order_leaves():
+    lengths = [460, 402, 302, 290, 287, 286, 286, 281, 270]
+    assert best_fit_decreasing(lengths, 1024)[2] == 4 and bins_needed(lengths, 1024) == 3
+    place, offset, used = repacked(lengths, 1024, 20, 1)
+    cells = {(p, o + k) for p, o, n in zip(place.tolist(), offset.tolist(), lengths) for k in range(n)}
+    assert used == 3 and len(cells) == sum(lengths) and all(o < 1024 for _, o in cells)
