@@ -61,7 +61,10 @@ def lenient_timestamp(text: Column, time_format: str | None = None) -> Column:
     Anything else becomes null, also a time with an offset, which could not be kept.
     """
     if time_format:
-        return F.try_to_timestamp(text, F.lit(time_format)).cast("timestamp_ntz")
+        # Read as if in UTC and counted from its epoch, so that no daylight-saving gap of the session's zone moves a time.
+        instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(time_format + " Z"))
+        seconds = (F.unix_micros(instant) / F.lit(1_000_000).cast("decimal(18,0)")).cast("decimal(18,6)")
+        return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
     return F.when(text.rlike(ISO_TIME_TEXT), F.trim(text).try_cast("timestamp_ntz"))
 
 

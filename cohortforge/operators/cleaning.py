@@ -92,39 +92,47 @@ SINGLE_PASS_MEDIAN_ROWS = 250_000
 
 def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000, n_rows: int | None = None,
                   single_pass_rows: int = SINGLE_PASS_MEDIAN_ROWS) -> DataFrame:
-    """(column_name, median_value): exact medians, the mean of the two middle values for an even count.
+    """(column_name, median_value): exact medians, the mean of the two middle values for an even count."""
+    return exact_quantiles(df, columns, 0.5, accuracy, n_rows, single_pass_rows).withColumnRenamed("quantile_value", "median_value")
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], share: float, accuracy: int = 10_000, n_rows: int | None = None,
+                    single_pass_rows: int = SINGLE_PASS_MEDIAN_ROWS) -> DataFrame:
+    """(column_name, quantile_value): the value below which ``share`` of a column lies, interpolated between its two neighbours.
 
     When ``n_rows`` (the table's row count, if known) is at most ``single_pass_rows``, one aggregate
-    of Spark's exact median answers. Otherwise, and when the count is unknown, the distributed
+    of Spark's exact percentile answers. Otherwise, and when the count is unknown, the distributed
     selection below runs.
 
     Distributed selection without funnelling a column through one task:
-      1. per column, the count n and approximate quantiles just below and above the middle
-         (rank error at most n/accuracy), which bracket the middle ranks;
-      2. the number of values below the bracket, checked so the middle ranks fall inside it
+      1. per column, the count n and approximate quantiles just below and above ``share``
+         (rank error at most n/accuracy), which bracket the two ranks;
+      2. the number of values below the bracket, checked so the two ranks fall inside it
          (a column whose bracket misses, which only small columns can, uses its whole range);
-      3. inside the bracket, counts per distinct value and a running sum locate the middle ranks.
+      3. inside the bracket, counts per distinct value and a running sum locate the two ranks.
     Only about 6n/accuracy distinct values per column reach step 3, and identical values are
     collapsed by a partial aggregate before any shuffle.
     """
     spark = df.sparkSession
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")
     if not columns:
-        return names.withColumn("median_value", F.lit(None).cast("double"))
+        return names.withColumn("quantile_value", F.lit(None).cast("double"))
     if n_rows is not None and n_rows <= single_pass_rows:
-        row = df.agg(*[F.median(null_if_nan(F.col(_q(c)).cast("double"))).alias(c) for c in columns])
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).cast("double").alias("median_value"))
+        row = df.agg(*[F.percentile(null_if_nan(F.col(_q(c)).cast("double")), F.lit(share)).alias(c) for c in columns])
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).cast("double").alias("quantile_value"))
                           for c in columns])
         return row.select(F.inline(cells))
     vals = _long_values(df, columns)
     eps = 1.0 / accuracy
+    position = (F.col("n") - 1) * F.lit(share)
     stats = vals.groupBy("column_name").agg(
         F.count("*").alias("n"),
-        F.percentile_approx("value", [max(0.0, 0.5 - 3 * eps), min(1.0, 0.5 + 3 * eps)], accuracy).alias("b"),
+        F.percentile_approx("value", [max(0.0, share - 3 * eps), min(1.0, share + 3 * eps)], accuracy).alias("b"),
     ).select(
         "column_name",
-        F.floor((F.col("n") + 1) / 2).alias("k1"),
-        (F.floor(F.col("n") / 2) + 1).alias("k2"),
+        (F.floor(position) + 1).alias("k1"),
+        (F.ceil(position) + 1).alias("k2"),
+        (position - F.floor(position)).alias("part"),
         F.col("b")[0].alias("lo"),
         F.col("b")[1].alias("hi"),
     )
@@ -142,7 +150,7 @@ def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000, n_r
     )
     ok = (F.col("n_below") < F.col("k1")) & (F.col("n_below") + F.col("n_band") >= F.col("k2"))
     bounds = stats.join(check, "column_name").select(
-        "column_name", "k1", "k2",
+        "column_name", "k1", "k2", "part",
         F.when(ok, F.col("lo")).otherwise(F.lit(float("-inf"))).alias("lo"),
         F.when(ok, F.col("hi")).otherwise(F.lit(float("inf"))).alias("hi"),
         F.when(ok, F.col("n_below")).otherwise(F.lit(0)).alias("n_below"),
@@ -150,7 +158,7 @@ def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000, n_r
     band = (
         vals.join(F.broadcast(bounds), "column_name")
         .where(F.col("value").between(F.col("lo"), F.col("hi")))
-        .groupBy("column_name", "value", "k1", "k2", "n_below")
+        .groupBy("column_name", "value", "k1", "k2", "part", "n_below")
         .agg(F.count("*").alias("c"))
     )
     running = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -161,8 +169,9 @@ def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000, n_r
     def at(k: Column) -> Column:
         return F.max(F.when((F.col("cum_lo") <= k) & (k <= F.col("cum_hi")), F.col("value")))
 
-    med = ranked.groupBy("column_name").agg(((at(F.col("k1")) + at(F.col("k2"))) / 2).alias("median_value"))
-    return names.join(med, "column_name", "left")
+    part = F.first("part")
+    found = ranked.groupBy("column_name").agg((at(F.col("k1")) * (1 - part) + at(F.col("k2")) * part).alias("quantile_value"))
+    return names.join(found, "column_name", "left")
 
 
 def approx_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:

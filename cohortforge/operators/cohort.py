@@ -22,11 +22,12 @@ STAY_SURVIVOR_ORDER = ("los", "last_careunit", "outtime", "first_careunit", "int
 
 @dataclass(frozen=True)
 class Eligibility:
-    """Who enters the cohort: adults by anchor age, stays longer than a minimum, discharge known."""
+    """Who enters the cohort: cases, adults by anchor age, stays longer than a minimum, discharge known."""
 
     min_age: int = 18
     min_los_days: float = 1.0
     require_discharge: bool = True
+    require_case: bool = True
 
 
 def keep_first(df: DataFrame, key: str, order: tuple[str, ...]) -> DataFrame:
@@ -85,12 +86,12 @@ def eligibility_tests(crit: Eligibility) -> list[tuple[str, object]]:
 
 def select_cohort(joined: DataFrame, cases: DataFrame, crit: Eligibility = Eligibility(),
                   strict_times: tuple[str, ...] = ()) -> DataFrame:
-    """Eligible stays of case admissions, one row per stay; every qualifying stay of a patient is kept.
+    """Eligible stays (of case admissions unless ``crit`` admits others), one row per stay; every qualifying stay of a patient is kept.
 
     Columns named in ``strict_times`` hold time text that is parsed strictly after the eligibility
     tests: bad text on an eligible stay fails the job, bad text on an excluded stay is never read.
     """
-    rows = joined.join(cases.select("hadm_id"), "hadm_id", "left_semi")
+    rows = joined.join(cases.select("hadm_id"), "hadm_id", "left_semi") if crit.require_case else joined
     for _, test in eligibility_tests(crit):
         rows = rows.where(test)
     if strict_times:

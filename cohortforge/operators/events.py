@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.functions import hours_after, is_present
+from cohortforge.functions import hours_after, is_present, lenient_double, lenient_long, lenient_timestamp
 from cohortforge.functions.expressions import seconds_between
 
 
@@ -23,7 +23,9 @@ from cohortforge.functions.expressions import seconds_between
 class EventSource:
     """An event table: its source name, join key (stay or admission), time and numeric value columns.
 
-    ``dictionary`` and ``label`` name the table and column in which the source's items are described.
+    ``dictionary`` and ``label`` name the table and column in which the source's items are described. ``matches`` names the
+    cohort column that the key equals (``stay_id`` or ``hadm_id``) where it has another name. Columns of text are read leniently,
+    times in ``time_format`` (ISO by default).
     """
 
     name: str
@@ -33,6 +35,9 @@ class EventSource:
     time: str = "charttime"
     dictionary: str = "d_items"
     label: str = "label"
+    item: str = "itemid"
+    matches: str | None = None
+    time_format: str | None = None
 
 
 # Event sources of the study, in precedence order: chart, then output, then lab.
@@ -48,12 +53,18 @@ def coerce_events(events: DataFrame, src: EventSource, extra: tuple[str, ...] =
 
     ``extra`` names further event columns (such as the recorded unit) carried along unchanged.
     """
-    value = F.col(src.value).cast("double")
-    return events.where(is_present(value) & F.col(src.time).isNotNull()).select(
+    text = {c for c, kind in events.dtypes if kind == "string"}
+
+    def whole_number(c: str) -> Column:
+        return lenient_long(F.col(c)) if c in text else F.col(c).cast("long")
+
+    value = lenient_double(F.col(src.value)) if src.value in text else F.col(src.value).cast("double")
+    time = lenient_timestamp(F.col(src.time), src.time_format) if src.time in text else F.col(src.time)
+    return events.where(is_present(value) & time.isNotNull()).select(
         F.lit(src.name).alias("source"),
-        F.col(src.key).cast("long").alias("key_id"),
-        F.col(src.time).alias("charttime"),
-        F.col("itemid").cast("long").alias("itemid"),
+        whole_number(src.key).alias("key_id"),
+        time.alias("charttime"),
+        whole_number(src.item).alias("itemid"),
         value.alias("value"),
         *extra,
     )
@@ -68,7 +79,7 @@ def catalogued_events(coerced: DataFrame, catalog: DataFrame, source: str, extra
 def window_events(catalogued: DataFrame, windows: DataFrame, src: EventSource, extra: tuple[str, ...] = ()) -> DataFrame:
     """Catalogued rows inside a cohort stay's window; a lab row counts once for each stay of its admission."""
     w = windows.select("stay_id", "hadm_id", "window_start", "window_end")
-    key = "stay_id" if src.key == "stay_id" else "hadm_id"
+    key = src.matches or src.key
     w = w.withColumn("key_id", F.col(key))
     return (
         catalogued.join(w.drop("hadm_id"), "key_id")

@@ -596,7 +596,83 @@ SELECT source, feature_name, count(*) AS n_values,
          / count(*) FILTER (WHERE ranged) END AS share_outside
 FROM range_win GROUP BY source, feature_name"""
 
+FIRST_DAY_COMA_SCALE_CTE = """
+answers(item, answer, points) AS (VALUES
+  ('eye', 'spontaneously', 4), ('eye', 'to speech', 3), ('eye', 'to pain', 2), ('eye', 'no response', 1),
+  ('verbal', 'oriented', 5), ('verbal', 'confused', 4), ('verbal', 'inappropriate words', 3),
+  ('verbal', 'incomprehensible sounds', 2), ('verbal', 'no response', 1), ('verbal', 'no response-ett', 1),
+  ('motor', 'obeys commands', 6), ('motor', 'localizes pain', 5), ('motor', 'flex-withdraws', 4),
+  ('motor', 'abnormal flexion', 3), ('motor', 'abnormal extension', 2), ('motor', 'no response', 1)),
+coma_parts AS (
+  SELECT w.stay_id, min(points) FILTER (WHERE item = 'eye') AS eye, min(points) FILTER (WHERE item = 'verbal') AS verbal,
+         min(points) FILTER (WHERE item = 'motor') AS motor
+  FROM windows w
+  LEFT JOIN (chartevents e JOIN d_items i ON e.itemid = i.itemid
+             JOIN answers a ON lower(trim(i.label)) = 'glasgow ' || a.item || ' response' AND lower(trim(e.value)) = a.answer)
+    ON e.stay_id = w.stay_id AND e.charttime BETWEEN w.window_start AND w.window_end
+  GROUP BY w.stay_id),
+coma AS (SELECT *, CASE WHEN coalesce(eye, verbal, motor) IS NOT NULL
+                   THEN coalesce(eye, 4) + coalesce(verbal, 5) + coalesce(motor, 6) END AS coma_scale FROM coma_parts)"""
+
+FIRST_DAY_COMA_SCALE = "WITH " + COHORT_CTE + "," + FIRST_DAY_COMA_SCALE_CTE + "\nSELECT * FROM coma"
+
+SEPSIS3_STAYS = STUDY_CTE + "," + FIRST_DAY_COMA_SCALE_CTE + """,
+sofa_lab AS (
+  SELECT w.stay_id, lower(i.label) AS label, e.charttime, e.valuenum AS v
+  FROM labevents e JOIN d_labitems i ON e.itemid = i.itemid JOIN windows w ON e.hadm_id = w.hadm_id
+  WHERE lower(i.fluid) = 'blood' AND e.valuenum >= 0 AND NOT isnan(e.valuenum) AND e.charttime BETWEEN w.window_start AND w.window_end),
+oxygen AS (
+  SELECT e.stay_id, e.charttime, e.valuenum AS v
+  FROM chartevents e JOIN d_items i ON e.itemid = i.itemid JOIN windows w ON e.stay_id = w.stay_id
+  WHERE lower(i.label) = 'fraction of inspired o2' AND e.valuenum > 0 AND NOT isnan(e.valuenum)
+    AND e.charttime BETWEEN w.window_start AND w.window_end),
+ratio AS (
+  SELECT stay_id, min(100 * v / (SELECT o.v FROM oxygen o WHERE o.stay_id = l.stay_id AND o.charttime <= l.charttime
+                                 ORDER BY o.charttime DESC, o.v DESC LIMIT 1)) AS r
+  FROM sofa_lab l WHERE label IN ('po2', 'pao2') GROUP BY stay_id),
+tests AS (
+  SELECT stay_id, min(v) FILTER (WHERE label IN ('platelet count', 'platelets')) AS plt,
+         max(v) FILTER (WHERE label = 'bilirubin, total') AS bili, max(v) FILTER (WHERE label = 'creatinine') AS crea
+  FROM sofa_lab GROUP BY stay_id),
+pressure AS (SELECT stay_id, min(value) AS map FROM win_ev WHERE source = 'chart' AND feature_name = 'mean_arterial_pressure' AND value >= 0 GROUP BY stay_id),
+urine AS (
+  SELECT w.stay_id, sum(o.value) AS total
+  FROM (SELECT DISTINCT * FROM outputevents) o JOIN windows w ON o.stay_id = w.stay_id
+  WHERE o.value >= 0 AND NOT isnan(o.value) AND o.charttime BETWEEN w.window_start AND w.window_end
+    AND o.itemid IN (SELECT itemid FROM catalog WHERE source = 'output' AND feature_name = 'urine_output')
+  GROUP BY w.stay_id),
+points AS (
+  SELECT c.stay_id,
+    CASE WHEN r < 100 THEN 4 WHEN r < 200 THEN 3 WHEN r < 300 THEN 2 WHEN r < 400 THEN 1 ELSE 0 END AS respiration,
+    CASE WHEN plt < 20 THEN 4 WHEN plt < 50 THEN 3 WHEN plt < 100 THEN 2 WHEN plt < 150 THEN 1 ELSE 0 END AS coagulation,
+    CASE WHEN bili >= 12 THEN 4 WHEN bili >= 6 THEN 3 WHEN bili >= 2 THEN 2 WHEN bili >= 1.2 THEN 1 ELSE 0 END AS liver,
+    CASE WHEN map < 70 THEN 1 ELSE 0 END AS circulation,
+    CASE WHEN coma_scale < 6 THEN 4 WHEN coma_scale < 10 THEN 3 WHEN coma_scale < 13 THEN 2 WHEN coma_scale < 15 THEN 1 ELSE 0 END AS consciousness,
+    greatest(CASE WHEN crea >= 5 THEN 4 WHEN crea >= 3.5 THEN 3 WHEN crea >= 2 THEN 2 WHEN crea >= 1.2 THEN 1 ELSE 0 END,
+             CASE WHEN total < 200 THEN 4 WHEN total < 500 THEN 3 ELSE 0 END) AS kidneys
+  FROM coma c LEFT JOIN ratio USING (stay_id) LEFT JOIN tests USING (stay_id) LEFT JOIN pressure USING (stay_id) LEFT JOIN urine USING (stay_id))
+SELECT *, respiration + coagulation + liver + circulation + consciousness + kidneys AS sofa_total,
+       respiration + coagulation + liver + circulation + consciousness + kidneys >= 2 AS sepsis3 FROM points"""
+
+KIDNEY_INJURY_STAGES = "WITH " + COHORT_CTE + """,
+crea AS (
+  SELECT DISTINCT e.subject_id, e.charttime AS t, e.valuenum AS v FROM labevents e JOIN d_labitems i ON e.itemid = i.itemid
+  WHERE lower(i.label) = 'creatinine' AND lower(i.fluid) = 'blood' AND e.valuenum > 0 AND NOT isnan(e.valuenum) AND e.charttime IS NOT NULL),
+lows AS (
+  SELECT a.subject_id, a.t, a.v, min(b.v) AS low7, min(b.v) FILTER (WHERE b.t >= a.t - INTERVAL 48 HOUR) AS low48
+  FROM crea a JOIN crea b ON a.subject_id = b.subject_id AND b.t BETWEEN a.t - INTERVAL 7 DAY AND a.t GROUP BY ALL),
+rises AS (SELECT *, round(v - low48, 6) >= 0.3 OR round(v, 6) >= round(1.5 * low7, 6) AS rise FROM lows),
+staged AS (
+  SELECT *, CASE WHEN round(v, 6) >= round(3 * low7, 6) OR (round(v, 6) >= 4 AND rise) THEN 3
+                 WHEN round(v, 6) >= round(2 * low7, 6) THEN 2 WHEN rise THEN 1 ELSE 0 END AS stage FROM rises)
+SELECT c.stay_id, max(stage) AS stage, min(t) FILTER (WHERE stage > 0) AS onset_time, max(v) AS peak_creatinine
+FROM cohort c LEFT JOIN staged s ON s.subject_id = c.subject_id AND s.t BETWEEN c.intime AND c.intime + INTERVAL 7 DAY
+GROUP BY c.stay_id"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "first_day_coma_scale": FIRST_DAY_COMA_SCALE,
+    "sepsis3_stays": SEPSIS3_STAYS,
+    "kidney_injury_stages": KIDNEY_INJURY_STAGES,
     "out_of_range_values": OUT_OF_RANGE_VALUES,
     "cohort_first_stays": COHORT_FIRST_STAYS,
     "feature_value_ranges_by_unit": FEATURE_VALUE_RANGES_BY_UNIT,

@@ -18,6 +18,8 @@ from cohortforge.operators import cleaning as CL
 from cohortforge.operators import cohort as CO
 from cohortforge.operators import events as E
 from cohortforge.operators import features as FE
+from cohortforge.operators import groups as G
+from cohortforge.operators import organ_function as OF
 from cohortforge.operators import quality as Q
 from cohortforge.operators.model import mortality_risk
 from cohortforge.plans.study import SEPSIS_STUDY, Study, StudyRun
@@ -633,3 +635,55 @@ def out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(F.col("n_with_range") > 0, (F.col("n_below") + F.col("n_above")) / F.col("n_with_range")),
         )
     )
+
+
+# ---- clinical scores ----------------------------------------------------------------------------
+def _coma_scale(r: StudyRun) -> DataFrame:
+    return OF.coma_scale(r.cohort, r.windows, r.t["chartevents"], r.t["d_items"])
+
+
+def first_day_coma_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Glasgow Coma Scale of each cohort stay's first 24 hours, from charted text answers that the study's means leave out."""
+    return _coma_scale(study_run(spark, data_dir))
+
+
+def sepsis3_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SOFA points of each cohort stay's first 24 hours, and whether they reach the two points of Sepsis-3."""
+    r = study_run(spark, data_dir)
+    pressure = r.source_catalog("chart").where("feature_name = 'mean_arterial_pressure'")
+    urine = r.source_catalog("output").where("feature_name = 'urine_output'")
+    return OF.sofa_points(r.cohort, r.windows, _coma_scale(r), r.t, pressure, urine)
+
+
+def kidney_injury_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acute kidney injury in each cohort stay's first seven days, against the patient's own earlier creatinine."""
+    r = study_run(spark, data_dir)
+    return OF.kidney_injury(r.cohort, r.t["labevents"], r.t["d_labitems"])
+
+
+# ---- groups of stays ----------------------------------------------------------------------------
+def sepsis_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stay columns and first-day features of eligible stays with and without sepsis: the study's table of controls."""
+    r = study_run(spark, data_dir, SEPSIS_STUDY.with_(eligibility=CO.Eligibility(require_case=False)))
+    cases = r.cases.select("hadm_id", F.lit(True).alias("is_case"))
+    rows = r.wide.join(cases, "hadm_id", "left").withColumn("is_case", F.coalesce("is_case", F.lit(False)))
+    used = [(c, t) for c, t in r.wide.dtypes if c not in (*CL.ID_COLUMNS, "sepsis_flag")]
+    texts = [c for c, t in used if t == "string"]
+    return G.compare_groups(rows, "is_case", ("sepsis", "other"), [c for c, t in used if t != "string"], texts)
+
+
+def sepsis_phenotypes(spark: SparkSession, data_dir: str, groups: int = 4, seed: int = 42) -> DataFrame:
+    """Cohort stays in four clusters by their first-day features, to look for kinds of sepsis that run a different course."""
+    r = study_run(spark, data_dir)
+    return G.phenotypes(r.dataset, [c for c in r.feature_names if c in r.dataset.columns], groups, seed)
+
+
+def dataset_version_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What changed, column by column, between the written study dataset and the one written with other arguments."""
+    root = root or fresh_folder(spark, "versions")
+    written = []
+    for study in (SEPSIS_STUDY, STUDY_WITH_ARGUMENTS):
+        r = study_run(spark, data_dir, study)
+        written.append(V.read_dataset(spark, r.write(root)["filtered"], r.dataset.schema))
+        r.close()
+    return V.version_changes(*written)

@@ -73,3 +73,38 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def read_summary(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).json(path)
+
+
+def version_changes(old: DataFrame, new: DataFrame, key: str = "stay_id", tolerance: float = 1e-9) -> DataFrame:
+    """Per column of either version: its rows in each, the rows in both, and how many of those differ.
+
+    Rows meet on ``key``. Numbers differ beyond ``tolerance`` times the larger one, whatever their types; text must be identical.
+    Two missing values are equal. A column that a version lacks has no rows there.
+    """
+    is_text = {c: "string" in (dict(old.dtypes).get(c), dict(new.dtypes).get(c)) for c in (*old.columns, *new.columns)}
+    shared = [c for c in old.columns if c in new.columns]
+
+    def values(df: DataFrame, side: str) -> DataFrame:
+        cells = [F.col(f"`{c}`").cast("string") if is_text[c] else F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None)) for c in shared]
+        return df.select(F.col(key).alias("_key"), *[v.alias(f"{side}{i}") for i, v in enumerate(cells)])
+
+    def differs(i: int, text: bool):
+        a, b = F.col(f"a{i}"), F.col(f"b{i}")
+        if text:
+            return ~a.eqNullSafe(b)
+        return F.coalesce(F.abs(a - b) > tolerance * F.greatest(F.abs(a), F.abs(b)), a.isNull() != b.isNull())
+
+    counts = values(old, "a").join(values(new, "b"), "_key").agg(
+        F.count("*").alias("both"), *[F.count_if(differs(i, is_text[c])).alias(f"c{i}") for i, c in enumerate(shared)]
+    )
+    n_old, n_new = old.count(), new.count()
+    rows = [
+        F.struct(
+            F.lit(c).alias("column_name"), F.lit(n_old if c in old.columns else 0).cast("long").alias("n_old"),
+            F.lit(n_new if c in new.columns else 0).cast("long").alias("n_new"),
+            (F.col("both") if c in shared else F.lit(0).cast("long")).alias("n_both"),
+            (F.col(f"c{shared.index(c)}") if c in shared else F.lit(0).cast("long")).alias("n_changed"),
+        )
+        for c in is_text
+    ]
+    return counts.select(F.inline(F.array(*rows)))

@@ -16,16 +16,24 @@ Two ways to keep the means table current:
 - ``write_current_table`` (complete output mode): the whole result replaces the table after every
   micro-batch. Simple, but each batch rewrites every (stay, source, feature) row.
 
+``final_means_stream`` instead emits each stay once, when its window and an allowed lateness have passed, and then drops its state.
+
 Quarantined rows go to a file sink in append mode, which is exactly-once under the same
 checkpoint protocol.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cohortforge.functions import hours_after
+from cohortforge.functions.expressions import seconds_between
 from cohortforge.operators import events as E
 from cohortforge.operators import quality as Q
 from cohortforge.sources.tables import SCHEMAS
@@ -43,16 +51,16 @@ def event_stream(spark: SparkSession, folder: str, src: E.EventSource, files_per
 
 
 def window_event_stream(streams: dict[str, DataFrame], sources: tuple[E.EventSource, ...], catalog_by_source,
-                        windows: DataFrame) -> DataFrame:
-    """Catalogued rows of the event streams inside a cohort stay's window.
+                        windows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Catalogued rows of the event streams inside a cohort stay's window, with the ``extra`` event columns.
 
     ``catalog_by_source`` maps a source name to its (broadcast) catalog rows.
     """
     parts = []
     for src in sources:
         if src.name in streams:
-            cat = E.catalogued_events(E.coerce_events(streams[src.name], src), catalog_by_source(src.name), src.name)
-            parts.append(E.window_events(cat, windows, src))
+            cat = E.catalogued_events(E.coerce_events(streams[src.name], src, extra), catalog_by_source(src.name), src.name, extra)
+            parts.append(E.window_events(cat, windows, src, extra))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
@@ -68,6 +76,56 @@ def window_means_stream(streams: dict[str, DataFrame], sources: tuple[E.EventSou
 MEANS_KEYS: tuple[str, ...] = ("stay_id", "source", "feature_name")
 
 
+def with_deadline(rows: DataFrame, hours: float) -> DataFrame:
+    """Window rows with their ``arrival`` and the ``deadline`` of their stay, ``hours`` after the window's start.
+
+    A row arrives when it is stored, or when it is charted if that isn't known. Whether it is in time depends on these two alone, so
+    no cut of the stream into micro-batches changes the result.
+    """
+    return rows.withColumns({
+        "arrival": F.coalesce("storetime", "charttime"), "deadline": hours_after(F.col("window_start"), hours),
+    }).drop("storetime", "window_start")
+
+
+def _milliseconds(time: Column) -> Column:
+    """Whole milliseconds since 1970, the time taken as UTC."""
+    return F.floor(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time) * 1000).cast("long")
+
+
+def _add_or_emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    stay_id, source, feature, deadline = key
+    if state.hasTimedOut:
+        total, count = state.get
+        state.remove()
+        yield pd.DataFrame({"stay_id": [stay_id], "source": [source], "feature_name": [feature], "mean_value": [total / count], "n_values": [count]})
+        return
+    total, count = state.get if state.exists else (0.0, 0)
+    for batch in batches:
+        total, count = total + float(batch["value"].sum()), count + len(batch)
+    if source:  # the clock's own rows have none
+        state.update((total, count))
+        state.setTimeoutTimestamp(int(deadline))
+
+
+def final_means_stream(rows: DataFrame, clock: DataFrame) -> DataFrame:
+    """Means per stay, source and feature, emitted once when the stay's deadline has passed; then their state is dropped.
+
+    ``rows`` come from ``with_deadline``; those past their deadline don't count. ``clock`` is a stream of times in a column
+    ``arrival``: each says that all rows up to it have been delivered, at the latest in the same micro-batch. A time after the last
+    deadline emits all stays that are still open.
+    """
+    ticks = clock.select(
+        F.lit(0).cast("long").alias("stay_id"), F.lit("").alias("source"), F.lit("").alias("feature_name"),
+        F.lit(0).cast("long").alias("deadline"), F.lit(0.0).alias("value"), "arrival",
+    )
+    counted = rows.where("arrival <= deadline").withColumn("deadline", _milliseconds(F.col("deadline")) + 1).select(ticks.columns)
+    timed = counted.unionByName(ticks).withColumn("arrival", F.timestamp_millis(_milliseconds(F.col("arrival")) + 1))
+    return timed.withWatermark("arrival", "1 millisecond").groupBy(*MEANS_KEYS, "deadline").applyInPandasWithState(
+        _add_or_emit, "stay_id long, source string, feature_name string, mean_value double, n_values long",
+        "total double, n long", "append", GroupStateTimeout.EventTimeTimeout,
+    )
+
+
 def quarantine_stream(streams: dict[str, DataFrame], inputs) -> DataFrame:
     """Defective rows of the event streams with their first defect; ``inputs`` as for the batch check."""
     parts = [
