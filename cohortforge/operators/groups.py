@@ -53,7 +53,7 @@ def compare_groups(rows: DataFrame, member: str, names: tuple[str, str], numbers
 STAYS_PER_PARTITION = 100_000
 
 
-def phenotypes(rows: DataFrame, features: list[str], groups: int = 4, seed: int = 42, restarts: int = 5) -> DataFrame:
+def phenotypes(rows: DataFrame, features: list[str], groups: int = 4, seed: int = 42, restarts: int = 12) -> DataFrame:
     """(stay_id, phenotype, distance): stays in ``groups`` clusters of similar features, the largest cluster numbered 1.
 
     Each feature is cut to its 1st and 99th percentile and scaled to mean 0 and deviation 1; features with a single value are left
