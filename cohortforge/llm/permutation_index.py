@@ -5,6 +5,8 @@ together. The index is cut into blocks. In each, an inverted file holds, for eve
 block's vectors. A query adds up how far its own list differs from theirs (Spearman's footrule), and a fixed share of the
 block with the smallest distances is ranked again by the exact inner product.
 
+Equal vectors are indexed once, with the smallest of their ids, so copies take no room in that share or among the pivots.
+
 The share is a proportion, so recall does not fall as the table grows. Blocks of vectors meet blocks of queries in tasks of
 bounded size, which pass on only each query's best few.
 """
@@ -16,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortforge.session import shared_root
+
 NEIGHBOURS = 20
 PIVOTS = 128
 LISTED = 32
@@ -31,6 +35,17 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return rows.where(finite & F.exists("vector", lambda x: x != 0))
 
 
+def distinct_vectors(rows: DataFrame, ids: int) -> DataFrame:
+    """Each distinct vector with its smallest ids, in order and at most ``ids`` of them: (vector, dims, vec_ids).
+
+    Ids are first gathered in bounded groups, so that no task holds all copies of one vector.
+    """
+    smallest = lambda found: F.slice(F.sort_array(found), 1, ids).alias("vec_ids")
+    group = F.pmod(F.xxhash64("vec_id"), F.lit(rows.count() // BLOCK_VECTORS + 1)).alias("group")
+    some = rows.groupBy("vector", "dims", group).agg(smallest(F.collect_list("vec_id")))
+    return some.groupBy("vector", "dims").agg(smallest(F.flatten(F.collect_list("vec_ids"))))
+
+
 def pivot_places(vectors: np.ndarray, pivots: np.ndarray, listed: int) -> np.ndarray:
     """For each pivot (row) and vector (column), the pivot's place in the vector's list; ``listed`` if it is not there."""
     order = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :listed]
@@ -69,6 +84,14 @@ def nearest(
     return out
 
 
+def with_copies(query_id: int, copies: list[np.ndarray], places: np.ndarray, scores: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the best rows, without the query itself, from the places of distinct vectors in ``copies``."""
+    ids, scores = np.concatenate([copies[p] for p in places]), np.repeat(scores, [len(copies[p]) for p in places])
+    ids, scores = ids[ids != query_id], scores[ids != query_id]
+    best = np.lexsort((ids, -scores))[:neighbours]
+    return ids[best], scores[best]
+
+
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS, share: float = RERANKED) -> DataFrame:
     """The nearest vectors found for each query: (query_id, rank, vec_id, score).
 
@@ -78,6 +101,9 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = NE
     ``share`` is the part of each block ranked exactly, at least ``LEAST_RERANKED`` rows of it; 1 makes the search exact.
     """
     rows, queries = usable_vectors(rows), usable_vectors(queries).withColumnRenamed("vec_id", "query_id")
+    shared_root(rows.sparkSession)
+    # One id more than asked for, as a query may be among them.
+    rows = distinct_vectors(rows, neighbours + 1).withColumn("vec_id", F.col("vec_ids")[0]).checkpoint()
     # The pivots are a bounded sample, the first in hash order.
     pivots = [r[0] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("vector").collect()]
     blocks, query_blocks = rows.count() // BLOCK_VECTORS + 1, queries.count() // BLOCK_QUERIES + 1
@@ -90,7 +116,11 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = NE
         own = np.array([p for p in pivots if len(p) == dims]).reshape(-1, dims)
         asked_ids = asked.column("query_id").to_numpy()
         exact = share if len(own) else 1.0
-        found = nearest(asked_ids, matrix(asked), held.column("vec_id").to_numpy(), matrix(held), own, neighbours, exact)
+        held = held.sort_by("vec_id")  # so that places in the table break ties as ids do
+        copies = [np.array(ids) for ids in held.column("vec_ids").to_pylist()]
+        nobody = np.full(len(asked), -1)
+        best = nearest(nobody, matrix(asked), np.arange(len(held)), matrix(held), own, neighbours + 1, exact)
+        found = [with_copies(query, copies, *places, neighbours) for query, places in zip(asked_ids, best)]
         return pa.table(
             {
                 "query_id": np.repeat(asked_ids, [len(i) for i, _ in found]),
