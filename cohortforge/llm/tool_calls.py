@@ -1,6 +1,7 @@
 """Linking the tool calls of conversations to their results, checked and ordered for training.
 
-Calls and results are joined by their identifier within a conversation. A call may use the result of another by
+Calls and results are joined by their identifier within a conversation. An identifier may return in later turns: a result or a use
+then belongs to the latest call before it. A call may use the result of another by
 giving ``result:<call id>`` as an argument; such calls come after the ones they use. Arguments are checked against the
 tools' parameters. Each exchange becomes one line of canonical JSON: keys in order, no white space. No step gathers a conversation
 in one task, so conversations may be of any length.
@@ -8,12 +9,15 @@ in one task, so conversations may be of any length.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortforge.session import shared_root
 
-KEY = ["conv_id", "call_id"]
+NAME = ["conv_id", "call_id"]
+# ``at`` is a struct of the turn, so that null turns are equal in joins.
+KEY = [*NAME, "at"]
+USE, CALL, RESULT = 0, 1, 2  # in this order within a turn
 
 # Spark's name for a value's kind, as a prefix, and the JSON schema types that accept it.
 _ACCEPTED = {
@@ -29,10 +33,10 @@ _ACCEPTED = {
 
 
 def _arguments(calls: DataFrame) -> DataFrame:
-    """One row per top-level argument of each call: (conv_id, call_id, tool, parameter, kind, uses)."""
+    """One row per top-level argument of each call: (conv_id, call_id, at, tool, parameter, kind, uses)."""
     objects = calls.where("schema_of_variant(parsed) like 'OBJECT%'")
     return calls.sparkSession.sql(
-        """SELECT conv_id, call_id, tool, key AS parameter, schema_of_variant(value) AS kind,
+        """SELECT conv_id, call_id, at, tool, key AS parameter, schema_of_variant(value) AS kind,
                   regexp_extract(try_variant_get(value, '$', 'string'), '^result:(.+)$', 1) AS uses
            FROM {objects}, LATERAL variant_explode(parsed)""",
         objects=objects,
@@ -40,7 +44,7 @@ def _arguments(calls: DataFrame) -> DataFrame:
 
 
 def argument_problems(calls: DataFrame, arguments: DataFrame, tools: DataFrame) -> DataFrame:
-    """What is wrong with each call's arguments, if anything: (conv_id, call_id, problem)."""
+    """What is wrong with each call's arguments, if anything: (conv_id, call_id, at, problem)."""
     known = tools.groupBy("tool").agg(F.count_if("required").alias("required"))
     accepted = F.lit(False)
     for kind, types in _ACCEPTED.items():
@@ -60,18 +64,38 @@ def argument_problems(calls: DataFrame, arguments: DataFrame, tools: DataFrame)
     return calls.join(known, "tool", "left").join(checked, KEY, "left").select(*KEY, problem.alias("problem"))
 
 
-def call_steps(calls: DataFrame, arguments: DataFrame) -> DataFrame:
-    """The round in which each call can run, once all calls whose results it uses have run: (conv_id, call_id, step).
+def latest_calls(events: DataFrame) -> DataFrame:
+    """The latest call before each use or result of an identifier: (conv_id, call_id, at, kind, latest); no row if there is none.
 
-    Takes as many rounds as the longest chain of uses. Calls in a circle, or after one, get no row. Results of unknown calls hold nothing up.
+    ``events`` has distinct rows (conv_id, call_id, at, kind). They are cut into ranges, and each range takes over the last call of those
+    before it, so an identifier may be used any number of times. The ranges are read twice and therefore checkpointed.
     """
-    uses = arguments.where("uses != ''").select(*KEY, "uses").distinct()
-    uses = uses.join(calls.select("conv_id", F.col("call_id").alias("uses")), ["conv_id", "uses"]).checkpoint()
+    order = [*KEY, "kind"]
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    events = events.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()).checkpoint()
+    call = F.when(F.col("kind") == CALL, F.struct(*KEY))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    edges = events.groupBy("part").agg(F.max(call).alias("end")).select("part", F.last("end", True).over(before).alias("edge"))
+    so_far = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = events.withColumn("call", F.last(call, True).over(so_far)).join(F.broadcast(edges), "part")
+    found = found.withColumn("call", F.coalesce("call", "edge")).where(F.col("kind") != CALL)
+    same = (F.col("call.conv_id") == F.col("conv_id")) & (F.col("call.call_id") == F.col("call_id"))
+    return found.where(same).select(*order, F.col("call.at").alias("latest"))
+
+
+def call_steps(calls: DataFrame, uses: DataFrame) -> DataFrame:
+    """The round in which each call can run, once all calls whose results it uses have run: (conv_id, call_id, at, step).
+
+    ``uses`` has the key of each call and that of a call it uses (used, used_at). Takes as many rounds as the longest chain of uses.
+    Calls in a circle, or after one, get no row.
+    """
+    used = ["conv_id", "used", "used_at"]
+    uses = uses.checkpoint()
     waiting = uses.select(*KEY).distinct()
     ready = calls.select(*KEY).join(waiting, KEY, "left_anti")
     steps, number = ready.withColumn("step", F.lit(0)), 0
     while True:
-        uses = uses.join(ready.select("conv_id", F.col("call_id").alias("uses")), ["conv_id", "uses"], "left_anti").checkpoint()
+        uses = uses.join(ready.toDF(*used), used, "left_anti").checkpoint()
         held = uses.select(*KEY).distinct()
         ready = waiting.join(held, KEY, "left_anti").checkpoint()
         if ready.isEmpty():
@@ -89,32 +113,60 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     - ``tools``: tool, parameter, type (a JSON schema type), required; one row per parameter.
 
     Ordering a conversation by step, turn and call_id puts every call after those it uses. ``exchange`` is canonical JSON of the call and
-    its result, and null where ``problem`` says why there is none. Of rows that repeat an identifier the earliest counts. Rows with a null
-    conversation or identifier cannot be linked and get the problem "no identifier". Empty tables give no rows; other columns are not read.
+    its result, and null where ``problem`` says why there is none. Exact copies count once. A result answers the latest call under its
+    identifier that is not after it. Further results of a call, and different calls that share identifier and turn, so that nobody can tell
+    whose the results are, get rows of their own with the problem "repeated identifier". Results of unknown calls hold nothing up. Rows with
+    a null conversation or identifier cannot be linked and get the problem "no identifier". Empty tables give no rows; other columns are not read.
     """
     shared_root(calls.sparkSession)
-    call = F.struct("turn", "tool", "arguments")
-    nameless = calls.select(*KEY, "turn").union(results.select(*KEY, "turn")).where("conv_id is null or call_id is null")
-    calls = calls.dropna(subset=KEY).groupBy(*KEY).agg(F.min(call).alias("call")).select(*KEY, "call.*")
-    calls = calls.withColumn("parsed", F.try_parse_json("arguments"))
-    results = results.dropna(subset=KEY).groupBy(*KEY).agg(F.min(F.struct("turn", "content")).alias("result"))
+    nameless = calls.select(*NAME, "turn").union(results.select(*NAME, "turn")).where("conv_id is null or call_id is null")
+    at = F.struct("turn").alias("at")
+    every_call = calls.dropna(subset=NAME).select(*NAME, at, F.struct("tool", "arguments").alias("call")).distinct()
+    calls = every_call.groupBy(*KEY).agg(F.min("call").alias("call"), F.count("*").alias("alike"))
+    further_calls = every_call.join(calls.where("alike > 1").withColumnRenamed("call", "first"), KEY).where("call != first")
+    calls = calls.select(*KEY, "alike", "call.*").withColumn("parsed", F.try_parse_json("arguments"))
+    results = results.dropna(subset=NAME).select(*NAME, at, "content").distinct()
     arguments = _arguments(calls)
+    uses = arguments.where("uses != ''").select(*KEY, "uses").distinct()
 
-    linked = calls.join(results, KEY, "full").join(call_steps(calls, arguments), KEY, "left")
-    linked = linked.join(argument_problems(calls, arguments, tools), KEY, "left")
+    # Most identifiers have one call. Only where there are more does the order of turns decide.
+    names = calls.groupBy(*NAME).agg(F.min("at").alias("first_at"), F.count("*").alias("calls"))
+    kinds = [(calls.select(*KEY), CALL), (results.select(*KEY), RESULT), (uses.select("conv_id", F.col("uses").alias("call_id"), "at"), USE)]
+    events = [rows.withColumn("kind", F.lit(kind)) for rows, kind in kinds]
+    latest = latest_calls(events[0].union(events[1]).union(events[2]).distinct().join(names.where("calls > 1").select(*NAME), NAME, "left_semi"))
+    belongs = lambda kind: latest.where(F.col("kind") == kind).drop("kind")
+    used = uses.join(names.withColumnRenamed("call_id", "uses"), ["conv_id", "uses"])
+    used = used.join(belongs(USE).withColumnRenamed("call_id", "uses"), ["conv_id", "uses", "at"], "left")
+    used = used.select(*KEY, F.col("uses").alias("used"), F.coalesce("latest", "first_at").alias("used_at"))
+    results = results.join(names, NAME, "left").join(belongs(RESULT), KEY, "left")
+    early = F.coalesce(F.col("at.turn") < F.col("first_at.turn"), F.lit(False))
+    result = F.struct(early.alias("early"), F.col("at.turn").alias("turn"), "content").alias("result")
+    results = results.select(*NAME, F.coalesce("latest", "first_at").alias("at"), result)
+    answers = results.where("at is not null").groupBy(*KEY).agg(F.min("result").alias("result"))
+    further_results = results.join(answers.withColumnRenamed("result", "answer"), KEY).where("result != answer")
+
+    linked = calls.join(answers, KEY, "left").join(call_steps(calls, used), KEY, "left")
+    linked = linked.join(argument_problems(calls, arguments, tools), KEY, "left").withColumn("turn", F.col("at.turn"))
     problem = (
-        F.when(F.col("turn").isNull() & F.col("tool").isNull() & F.col("arguments").isNull(), "no call")
+        F.when(F.col("alike") > 1, "repeated identifier")
         .when(F.col("problem").isNotNull(), F.col("problem"))
         .when(F.col("step").isNull(), "circular use")
         .when(F.col("result").isNull(), "no result")
-        .when(F.col("result.turn") < F.col("turn"), "result before call")
+        .when(F.col("result.early"), "result before call")
     )
     parts = [("arguments", F.to_json("parsed")), ("id", _quoted("call_id")), ("name", _quoted("tool")), ("result", _quoted("result.content"))]
     line = F.concat(F.lit("{"), F.concat_ws(",", *(F.concat(F.lit(f'"{k}":'), v) for k, v in parts)), F.lit("}"))
-    rows = linked.select(*KEY, "step", F.coalesce("turn", "result.turn").alias("turn"), problem.alias("problem"), line.alias("exchange"))
+    rows = linked.select(*NAME, "step", "turn", problem.alias("problem"), line.alias("exchange"))
     rows = rows.withColumn("exchange", F.when(F.col("problem").isNull(), F.col("exchange")))
-    none = F.lit(None)
-    return rows.union(nameless.select(*KEY, none.cast("int"), "turn", F.lit("no identifier"), none.cast("string")))
+    unlinked = [
+        (further_calls, "at.turn", "repeated identifier"),
+        (further_results, "result.turn", "repeated identifier"),
+        (results.where("at is null"), "result.turn", "no call"),
+        (nameless, "turn", "no identifier"),
+    ]
+    for others, turn, why in unlinked:
+        rows = rows.union(others.select(*NAME, F.lit(None).cast("int"), turn, F.lit(why), F.lit(None).cast("string")))
+    return rows
 
 
 def _quoted(column: str) -> Column:
