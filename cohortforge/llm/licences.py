@@ -1,12 +1,14 @@
 """Finding documents under a known licence by looking up digests of canonical text.
 
-A text is made canonical by lower-casing it, leaving out copyright lines and punctuation, and writing equivalent spellings
-alike. The whole document and each of its lines are then looked up among the digests of known licences and notices. Only entire
+A text is made canonical by lower-casing it, leaving out copyright notices and punctuation, and writing equivalent spellings
+alike. Where its lines break makes no difference to an entire text. The whole document and each of its lines are then looked up among the digests of known licences and notices. Only entire
 texts count: a sentence that merely mentions a licence does not match.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,15 +65,34 @@ KNOWN_LICENCES = [
 ]
 
 
+# How entire licences go on after the copyright notice.
+OPENINGS = ["permission is hereby granted", "permission to use copy"]
+
+
+def _notice_start(known: list[tuple[str, str]]) -> str:
+    """Pattern of a copyright mark, unless it goes on as in the wording of a known licence ("copyright holders be")."""
+    texts = [re.sub(r"[^a-z0-9]+", " ", text.lower()) for _, text in known]
+    wording = {m for text in texts for m in re.findall(r"(?=\b((?:copyright|c) [a-z]+ [a-z]+)\b)", text)}
+    return rf"(?=copyright\b|c\b|©)(?!(?:{'|'.join(sorted(wording)).replace(' ', '[ \n]')})\b)"
+
+
+_START, _OPENING = _notice_start(KNOWN_LICENCES), rf"(?=\b(?:{'|'.join(OPENINGS).replace(' ', '[ \n]')})\b)"
+# A notice that starts a line ends with it or where the licence opens. One within a line was joined to the licence by wrapping; its
+# holder's name may go on in the next line of the paragraph.
+LINE_NOTICE = rf"(?m)^{_START}(?:[^\n]{{0,200}}?{_OPENING}|[^\n]*)"
+JOINED_NOTICE = rf"(?<=[^\n] ){_START}(?:[^\n]|\n(?!\n)){{0,200}}?{_OPENING}"
+
+
 def canonical_lines(text: Column) -> Column:
-    """The text's lines that have a letter or digit and are no copyright line, in canonical form."""
+    """The text's lines that have a letter or digit, without copyright notices, in canonical form."""
     text = F.lower(text)
     for other, usual in EQUIVALENTS:
         text = F.replace(text, F.lit(other), F.lit(usual))
-    lines = F.split(F.regexp_replace(text, r"[^\p{L}\p{N}\n©]+", " "), "\n")
-    lines = F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
-    notice = lambda line: line.startswith("copyright ") | line.startswith("c ") | line.startswith("©") | (line == "all rights reserved")
-    return F.filter(lines, lambda line: ~notice(line))
+    text = F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\n©]+", " "), " ?\n ?", "\n")
+    for notice in (r"\ball[ \n]rights[ \n]reserved\b", JOINED_NOTICE, LINE_NOTICE):
+        text = F.regexp_replace(F.trim(text), notice, "")
+    lines = F.transform(F.split(text, "\n"), lambda line: F.trim(line))
+    return F.filter(lines, lambda line: line != "")
 
 
 def text_digest(lines: Column) -> Column:
