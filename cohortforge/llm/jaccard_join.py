@@ -10,8 +10,8 @@ each. A prefix that is longer by k - 1 shingles than needed must share k of them
 A pair is a candidate when it shares as many prefix shingles as the less demanding of the two asks for. This misses none: of the two
 prefixes, the one that ends first in the common order alone must hold that many common shingles, and the other one then holds them too.
 
-Verifying all candidates would take too long in a large group of near copies. So every posting list first compares its documents with one of
-them, the *hub*. Let t be the least similarity. The Jaccard distance obeys the triangle inequality, which leaves little to do:
+Verifying all candidates would take too long in a large group of near copies. So a long posting list first compares its documents with one
+of them, the *hub*. Let t be the least similarity. The Jaccard distance obeys the triangle inequality, which leaves little to do:
 
 - Documents linked to the hub are in its group and need no comparison with each other.
 - Documents whose distance to the hub is beyond 2 (1 - t) can't be linked to those.
@@ -38,8 +38,10 @@ from cohortforge.session import fresh_folder
 COUNTERS = 1 << 18
 # The most common shingles that a document may ask for, and the cost of verifying a candidate in terms of reading a posting.
 MOST_SHARED, VERIFY_COST = 16, 8
-# Rounds of comparing with hubs before the remaining pairs.
-HUB_ROUNDS = 3
+# Posting lists longer than this have hubs, in so many rounds.
+LONG_LIST, HUB_ROUNDS = 50, 3
+# Lists of ids up to this length (8 bytes each) are sent to all tasks; longer ones are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 # Partners of one document that are verified in one task.
 PARTNERS = 1_000
 # Shingles of the documents near one hub that one task compares with as many others, and columns it looks at together.
@@ -66,61 +68,66 @@ def set_profiles(docs: DataFrame, words: int = WORDS) -> DataFrame:
         nothing = [pa.nulls(len(used), t) for t in schema.types[:3]]
         yield pa.record_batch([*nothing, pa.array(used.astype(np.int32)), pa.array(counts[used])], schema=schema)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(profile, "doc_id long, n_shingles long, digest binary, counter int, n long")
+    return _texts(docs).mapInArrow(profile, "doc_id long, n_shingles long, digest binary, counter int, n long")
 
 
-def further_documents(counts: np.ndarray) -> np.ndarray:
-    """For each counter, the estimated number of other documents that share one of its shingles.
+def shingle_frequency(counts: np.ndarray) -> np.ndarray:
+    """For each counter, the estimated number of documents that have one of its shingles, at least one.
 
     All counters carry about the same load of rare shingles. What exceeds it by more than chance is due to frequent ones.
     """
     load = counts.mean()
-    return np.maximum(counts - load - 4 * np.sqrt(load), 0)
+    return np.maximum(counts - load - 4 * np.sqrt(load), 1)
 
 
-def adaptive_prefix(shingles: np.ndarray, others: np.ndarray, percent: int) -> tuple[np.ndarray, int, float]:
-    """A set's prefix, how many of its shingles a similar set must share, and how frequent they are on average."""
-    frequency = others[(shingles % np.uint64(len(others))).astype(np.int64)]
+def adaptive_prefix(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """A set's prefix, and how many of its shingles a similar set must share."""
+    frequency = frequencies[(shingles % np.uint64(len(frequencies))).astype(np.int64)]
     order = np.lexsort((shingles, frequency))
     overlap = -(-percent * len(shingles) // 100)
     shared = np.arange(1, min(MOST_SHARED, overlap) + 1)
     postings = np.cumsum(frequency[order])[len(shingles) - overlap + shared - 1]
     # At most postings / shared documents can appear that often in the posting lists.
     best = int(np.argmin(postings * (1 + VERIFY_COST / shared)))
-    size = len(shingles) - overlap + 1 + best
-    return shingles[order[:size]], best + 1, float(postings[best] / size)
+    return shingles[order[: len(shingles) - overlap + 1 + best]], best + 1
 
 
-def prefixes(docs: DataFrame, others: np.ndarray, percent: int, words: int = WORDS) -> DataFrame:
-    """Rows (doc_id, size, need, frequency, prefix) for documents that have shingles."""
+def prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int, words: int = WORDS) -> DataFrame:
+    """Rows (doc_id, size, need, prefix) for documents that have shingles."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = shingle_set(text.as_py(), words)
-                if len(own):
-                    prefix, need, frequency = adaptive_prefix(own, others, percent)
-                    rows.append((doc_id, len(own), need, frequency, prefix.view(np.int64)))
-            ends = np.cumsum([0, *(len(r[4]) for r in rows)])
-            values = np.concatenate([r[4] for r in rows]) if rows else np.zeros(0, np.int64)
-            columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.float64()))]
-            prefix = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
-            yield pa.record_batch([*columns, prefix], ["doc_id", "size", "need", "frequency", "prefix"])
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return texts.mapInArrow(cut, "doc_id long, size long, need int, frequency double, prefix array<long>")
-
-
-def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
+            sets = [(i, own) for i, text in zip(batch.column(0).to_pylist(), batch.column(1)) if len(own := shingle_set(text.as_py(), words))]
+            found = [adaptive_prefix(own, frequencies, percent) for _, own in sets]
+            columns = [pa.array([i for i, _ in sets], pa.int64()), pa.array([len(own) for _, own in sets], pa.int64()), pa.array([need for _, need in found], pa.int32())]
+            yield pa.record_batch([*columns, _lists([prefix for prefix, _ in found])], ["doc_id", "size", "need", "prefix"])
+
+    return _texts(docs).mapInArrow(cut, "doc_id long, size long, need int, prefix array<long>")
+
+
+def shingle_sets(docs: DataFrame, ids: DataFrame, words: int = WORDS) -> DataFrame:
+    """Rows (doc_id, shingles) for the documents in ``ids``."""
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text.as_py(), words).view(np.int64) for text in batch.column(1)]
-            ends, values = np.cumsum([0, *map(len, found)]), np.concatenate([*found, np.zeros(0, np.int64)])
-            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))], ["doc_id", "shingles"])
+            yield pa.record_batch([batch.column(0), _lists([shingle_set(text.as_py(), words) for text in batch.column(1)])], ["doc_id", "shingles"])
+
+    chosen = _texts(docs).join(_if_few(ids.distinct().checkpoint()), "doc_id", "left_semi")
+    return chosen.mapInArrow(sets, "doc_id long, shingles array<long>").checkpoint()
+
 
-    return docs.mapInArrow(sets, "doc_id long, shingles array<long>")
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    values = np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(values))
+
+
+def _if_few(ids: DataFrame) -> DataFrame:
+    """The ids, marked for broadcast if a count shows that they are few enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -192,18 +199,35 @@ def near_hub_links(compared_with_hub: DataFrame, sets: DataFrame, percent: int)
     return left.groupBy(*units[0]).cogroup(right.groupBy(*units[1])).applyInArrow(link, "a long, b long")
 
 
-def remaining_links(posts: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between documents of different groups that share enough prefix shingles."""
-    posts = posts.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+def candidate_pairs(posts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents in different groups that share enough prefix shingles; ``posts`` has doc_id, size, need and group."""
     x, y = (posts.select("shingle", F.struct("doc_id", "size", "need", "group").alias(name)) for name in "xy")
     lengths = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
     pairs = x.join(y, "shingle").where("x.doc_id < y.doc_id and x.group != y.group").where(lengths)
-    pairs = pairs.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(F.count("*").alias("n"), F.first(F.least("x.need", "y.need")).alias("need"))
-    return compared(pairs.where("n >= need").select("a", "b").checkpoint(), sets).where(F.col("similarity") >= percent).select("a", "b")
+    shared = pairs.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    return shared.agg(F.count("*").alias("n"), F.first(F.least("x.need", "y.need")).alias("need")).where("n >= need").select("a", "b")
+
 
+def hub_links(docs: DataFrame, posts: DataFrame, percent: int, words: int = WORDS) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) found by comparing the documents of long posting lists with hubs, and the rows of the lists that aren't settled by that.
 
-def set_links(docs: DataFrame, leads: DataFrame, others: np.ndarray, percent: int, words: int = WORDS) -> DataFrame:
-    """Links (a, b) that join the documents in ``leads`` (doc_id), whose sets all differ, as all similar pairs would."""
+    The hub is the document that is in most of the lists: in a group of copies, one that differs little from the others.
+    """
+    sets = shingle_sets(docs, posts.select("doc_id"), words)
+    lists = posts.groupBy("doc_id").agg(F.count("*").alias("lists"))
+    posts, links = posts.join(lists, "doc_id").checkpoint(), []
+    for _ in range(HUB_ROUNDS):
+        hubs = posts.groupBy("shingle").agg(F.max_by("doc_id", F.struct("lists", "doc_id")).alias("hub"))
+        posts = posts.join(hubs, "shingle").where("doc_id != hub")
+        found = compared(posts.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct(), sets).checkpoint()
+        linked = found.where(F.col("similarity") >= percent).select("a", "b")
+        links += [linked, near_hub_links(found, sets, percent).checkpoint()]
+        posts = posts.join(linked.toDF("doc_id", "hub"), ["doc_id", "hub"], "left_anti").drop("hub").checkpoint()
+    return reduce(DataFrame.union, links), posts.drop("lists")
+
+
+def set_links(docs: DataFrame, copies: DataFrame, frequencies: np.ndarray, percent: int, words: int = WORDS) -> DataFrame:
+    """Links (a, b) that join the documents other than ``copies`` (doc_id), whose sets all differ, as all similar pairs would."""
     spark = docs.sparkSession
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -211,28 +235,17 @@ def set_links(docs: DataFrame, leads: DataFrame, others: np.ndarray, percent: in
         rows.write.parquet(path)
         return spark.read.parquet(path)
 
-    def shared(posts: DataFrame) -> DataFrame:
-        """The posting lists of more than one document, each with its hub: the document whose shingles are the most frequent."""
-        lists = posts.groupBy("shingle").agg(F.count("*").alias("n"), F.max_by("doc_id", F.struct("frequency", "doc_id")).alias("hub"))
-        return posts.join(lists.where("n > 1").drop("n"), "shingle")
-
-    posts = prefixes(docs, others, percent, words).join(leads, "doc_id")
-    posts = posts.select(F.explode("prefix").alias("shingle"), "doc_id", "size", "need", "frequency").repartition("shingle")
-    posts = stored(shared(posts), "shared-shingles")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    sets = stored(shingle_sets(texts.join(posts.select("doc_id").distinct(), "doc_id", "left_semi"), words), "shingle-sets")
-
-    links = []
-    for _ in range(HUB_ROUNDS):
-        pairs = posts.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-        found = compared(pairs, sets).checkpoint()
-        linked = found.where(F.col("similarity") >= percent).select("a", "b")
-        links += [linked, near_hub_links(found, sets, percent).checkpoint()]
-        left = posts.where("doc_id != hub").join(linked.toDF("doc_id", "hub"), ["doc_id", "hub"], "left_anti").drop("hub")
-        posts = shared(left.repartition("shingle")).checkpoint()
-    links = reduce(DataFrame.union, links)
+    documents = stored(prefixes(docs, frequencies, percent, words).join(_if_few(copies), "doc_id", "left_anti"), "shingle-prefixes")
+    posts = documents.select(F.explode("prefix").alias("shingle"), "doc_id")
+    lists = posts.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    posts = stored(posts.join(lists, "shingle"), "shared-shingles")
+    links, left = hub_links(docs, posts.where(F.col("n") > LONG_LIST).drop("n"), percent, words)
     groups = connected_components(links).toDF("doc_id", "group")
-    return links.union(remaining_links(posts, groups, sets, percent))
+    posts = posts.where(F.col("n") <= LONG_LIST).drop("n").union(left.select("shingle", "doc_id"))
+    posts = posts.join(documents.drop("prefix"), "doc_id").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    pairs = candidate_pairs(posts, percent).checkpoint()
+    sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words)
+    return links.union(compared(pairs, sets).where(F.col("similarity") >= percent).select("a", "b"))
 
 
 def similar_document_groups(docs: DataFrame, percent: int = 80, words: int = WORDS) -> DataFrame:
@@ -252,7 +265,8 @@ def similar_document_groups(docs: DataFrame, percent: int = 80, words: int = WOR
         counts[counter] = n
     profiles = profiles.where("counter is null").select("doc_id", "n_shingles", "digest")
     leads = profiles.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("lead"))
-    links = set_links(docs, leads.select(F.col("lead").alias("doc_id")).distinct(), further_documents(counts), percent, words)
+    copies = profiles.join(leads, "digest").where("doc_id != lead").select("doc_id").checkpoint()
+    links = set_links(docs, copies, shingle_frequency(counts), percent, words)
     groups = leads.join(connected_components(links).toDF("lead", "component"), "lead", "left").select("digest", F.coalesce("component", "lead").alias("group"))
     return profiles.join(groups, "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id")).alias("component_id")

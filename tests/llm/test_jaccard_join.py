@@ -21,11 +21,11 @@ def test_overlaps_equal_set_intersections(left, right):
     assert overlaps(*arrays).tolist() == [[len(a & b) for b in right] for a in left]
 
 
-@given(st.sets(st.integers(0, 60), min_size=1), st.sets(st.integers(0, 60), min_size=1), st.lists(st.floats(0, 50), min_size=16, max_size=16))
+@given(st.sets(st.integers(0, 60), min_size=1), st.sets(st.integers(0, 60), min_size=1), st.lists(st.floats(1, 50), min_size=16, max_size=16))
 def test_similar_sets_share_enough_of_their_prefixes(a, b, others):
     """Whatever the estimated frequencies are."""
     if 100 * len(a & b) >= 80 * len(a | b):
-        (x, need_x, _), (y, need_y, _) = (adaptive_prefix(np.array(sorted(s), np.uint64), np.array(others), 80) for s in (a, b))
+        (x, need_x), (y, need_y) = (adaptive_prefix(np.array(sorted(s), np.uint64), np.array(others), 80) for s in (a, b))
         assert len(np.intersect1d(x, y)) >= min(need_x, need_y)
 
 
@@ -41,7 +41,7 @@ def near_copies(count: int) -> list[str]:
     return copies
 
 
-@pytest.mark.parametrize("limits", [{}, {"BLOCK_SHINGLES": 2_000, "COLUMNS": 50, "PARTNERS": 3, "HUB_ROUNDS": 1}])
+@pytest.mark.parametrize("limits", [{}, {"LONG_LIST": 3}, {"BLOCK_SHINGLES": 2_000, "COLUMNS": 50, "PARTNERS": 3, "HUB_ROUNDS": 1, "LONG_LIST": 1, "BROADCAST_IDS": 5}])
 def test_groups_equal_all_pairs(spark, monkeypatch, limits):
     """Also when a group is compared in many small tasks, and most pairs are left to the last round."""
     for name, value in limits.items():
