@@ -26,7 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -40,6 +40,8 @@ COUNTERS = 1 << 18
 MOST_SHARED, VERIFY_COST = 16, 8
 # Posting lists longer than this have hubs, in so many rounds.
 LONG_LIST, HUB_ROUNDS = 50, 3
+# Shingles estimated to be in more documents are known to be shared and needn't be counted, so that no task gathers a very long list.
+COMMON = 10_000
 # Lists of ids up to this length (8 bytes each) are sent to all tasks; longer ones are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 # Partners of one document that are verified in one task.
@@ -92,17 +94,23 @@ def adaptive_prefix(shingles: np.ndarray, frequencies: np.ndarray, percent: int)
     return shingles[order[: len(shingles) - overlap + 1 + best]], best + 1
 
 
-def prefixes(docs: DataFrame, frequencies: np.ndarray, percent: int, words: int = WORDS) -> DataFrame:
-    """Rows (doc_id, size, need, prefix) for documents that have shingles."""
+def prefix_posts(docs: DataFrame, copies: DataFrame, frequencies: np.ndarray, percent: int, words: int = WORDS) -> DataFrame:
+    """Rows (shingle, doc_id, need, n) for the prefix shingles that several documents other than ``copies`` share; ``n`` is how many."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(i, own) for i, text in zip(batch.column(0).to_pylist(), batch.column(1)) if len(own := shingle_set(text.as_py(), words))]
             found = [adaptive_prefix(own, frequencies, percent) for _, own in sets]
-            columns = [pa.array([i for i, _ in sets], pa.int64()), pa.array([len(own) for _, own in sets], pa.int64()), pa.array([need for _, need in found], pa.int32())]
-            yield pa.record_batch([*columns, _lists([prefix for prefix, _ in found])], ["doc_id", "size", "need", "prefix"])
+            prefix = _lists([prefix for prefix, _ in found])
+            common = frequencies[(prefix.values.to_numpy().view(np.uint64) % np.uint64(len(frequencies))).astype(np.int64)] > COMMON
+            columns = [pa.array([i for i, _ in sets], pa.int64()), pa.array([need for _, need in found], pa.int32())]
+            yield pa.record_batch([*columns, prefix, pa.ListArray.from_arrays(prefix.offsets, pa.array(common))], ["doc_id", "need", "shingle", "common"])
 
-    return _texts(docs).mapInArrow(cut, "doc_id long, size long, need int, prefix array<long>")
+    found = _texts(docs).join(_if_few(copies), "doc_id", "left_anti").mapInArrow(cut, "doc_id long, need int, shingle array<long>, common array<boolean>")
+    posts = found.select("doc_id", "need", F.explode(F.arrays_zip("shingle", "common")).alias("s"))
+    posts = posts.select("s.shingle", "doc_id", "need", F.when(F.col("s.common"), F.pmod("doc_id", F.lit(COMMON))).alias("part"))
+    counted = F.count("*").over(Window.partitionBy("shingle", "part"))
+    return posts.withColumn("n", F.when(F.col("part").isNull(), counted).otherwise(COMMON)).where("n > 1").drop("part")
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame, words: int = WORDS) -> DataFrame:
@@ -113,7 +121,7 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, words: int = WORDS) -> DataFra
             yield pa.record_batch([batch.column(0), _lists([shingle_set(text.as_py(), words) for text in batch.column(1)])], ["doc_id", "shingles"])
 
     chosen = _texts(docs).join(_if_few(ids.distinct().checkpoint()), "doc_id", "left_semi")
-    return chosen.mapInArrow(sets, "doc_id long, shingles array<long>").checkpoint()
+    return chosen.mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -213,7 +221,7 @@ def hub_links(docs: DataFrame, posts: DataFrame, percent: int, words: int = WORD
 
     The hub is the document that is in most of the lists: in a group of copies, one that differs little from the others.
     """
-    sets = shingle_sets(docs, posts.select("doc_id"), words)
+    sets = shingle_sets(docs, posts.select("doc_id"), words).checkpoint()
     lists = posts.groupBy("doc_id").agg(F.count("*").alias("lists"))
     posts, links = posts.join(lists, "doc_id").checkpoint(), []
     for _ in range(HUB_ROUNDS):
@@ -226,23 +234,19 @@ def hub_links(docs: DataFrame, posts: DataFrame, percent: int, words: int = WORD
     return reduce(DataFrame.union, links), posts.drop("lists")
 
 
-def set_links(docs: DataFrame, copies: DataFrame, frequencies: np.ndarray, percent: int, words: int = WORDS) -> DataFrame:
-    """Links (a, b) that join the documents other than ``copies`` (doc_id), whose sets all differ, as all similar pairs would."""
-    spark = docs.sparkSession
+def set_links(docs: DataFrame, sizes: DataFrame, copies: DataFrame, frequencies: np.ndarray, percent: int, words: int = WORDS) -> DataFrame:
+    """Links (a, b) that join the documents other than ``copies`` (doc_id), whose sets all differ, as all similar pairs would.
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        path = fresh_folder(spark, name)
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
-
-    documents = stored(prefixes(docs, frequencies, percent, words).join(_if_few(copies), "doc_id", "left_anti"), "shingle-prefixes")
-    posts = documents.select(F.explode("prefix").alias("shingle"), "doc_id")
-    lists = posts.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    posts = stored(posts.join(lists, "shingle"), "shared-shingles")
+    ``sizes`` has each document's number of shingles (doc_id, size).
+    """
+    path = fresh_folder(docs.sparkSession, "shared-shingles")
+    prefix_posts(docs, copies, frequencies, percent, words).write.parquet(path)
+    posts = docs.sparkSession.read.parquet(path)
     links, left = hub_links(docs, posts.where(F.col("n") > LONG_LIST).drop("n"), percent, words)
     groups = connected_components(links).toDF("doc_id", "group")
-    posts = posts.where(F.col("n") <= LONG_LIST).drop("n").union(left.select("shingle", "doc_id"))
-    posts = posts.join(documents.drop("prefix"), "doc_id").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    # One row per document, joined to its postings in one go.
+    known = posts.select("doc_id").distinct().join(sizes, "doc_id").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    posts = posts.where(F.col("n") <= LONG_LIST).drop("n").union(left.select("shingle", "doc_id", "need")).join(known, "doc_id")
     pairs = candidate_pairs(posts, percent).checkpoint()
     sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words)
     return links.union(compared(pairs, sets).where(F.col("similarity") >= percent).select("a", "b"))
@@ -266,7 +270,8 @@ def similar_document_groups(docs: DataFrame, percent: int = 80, words: int = WOR
     profiles = profiles.where("counter is null").select("doc_id", "n_shingles", "digest")
     leads = profiles.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("lead"))
     copies = profiles.join(leads, "digest").where("doc_id != lead").select("doc_id").checkpoint()
-    links = set_links(docs, copies, shingle_frequency(counts), percent, words)
+    sizes = profiles.select("doc_id", F.col("n_shingles").alias("size")).distinct()
+    links = set_links(docs, sizes, copies, shingle_frequency(counts), percent, words)
     groups = leads.join(connected_components(links).toDF("lead", "component"), "lead", "left").select("digest", F.coalesce("component", "lead").alias("group"))
     return profiles.join(groups, "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id")).alias("component_id")

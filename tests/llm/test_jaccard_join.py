@@ -41,7 +41,7 @@ def near_copies(count: int) -> list[str]:
     return copies
 
 
-@pytest.mark.parametrize("limits", [{}, {"LONG_LIST": 3}, {"BLOCK_SHINGLES": 2_000, "COLUMNS": 50, "PARTNERS": 3, "HUB_ROUNDS": 1, "LONG_LIST": 1, "BROADCAST_IDS": 5}])
+@pytest.mark.parametrize("limits", [{}, {"LONG_LIST": 3, "COMMON": 4, "COUNTERS": 64}, {"BLOCK_SHINGLES": 2_000, "COLUMNS": 50, "PARTNERS": 3, "HUB_ROUNDS": 1, "LONG_LIST": 1, "BROADCAST_IDS": 5}])
 def test_groups_equal_all_pairs(spark, monkeypatch, limits):
     """Also when a group is compared in many small tasks, and most pairs are left to the last round."""
     for name, value in limits.items():
