@@ -17,6 +17,8 @@ of them, the *hub*. Let t be the least similarity. The Jaccard distance obeys th
 - Documents whose distance to the hub is beyond 2 (1 - t) can't be linked to those.
 - Documents between the two limits are compared with all those within the outer one, in tasks of bounded size.
 - Documents not linked to the hub go on, with another hub. After a few rounds, the pairs left are counted and verified one by one.
+
+Full sets are compared only where small bitmaps of them don't already prove a pair too different.
 """
 
 from __future__ import annotations
@@ -46,6 +48,8 @@ COMMON = 10_000
 BROADCAST_IDS = 1_000_000
 # Partners of one document that are verified in one task.
 PARTNERS = 1_000
+# Words of 64 bits in a set's bitmap.
+BITMAP = 128
 # Shingles of the documents near one hub that one task compares with as many others, and columns it looks at together.
 BLOCK_SHINGLES, COLUMNS = 1_000_000, 4_096
 
@@ -113,15 +117,22 @@ def prefix_posts(docs: DataFrame, copies: DataFrame, frequencies: np.ndarray, pe
     return posts.withColumn("n", F.when(F.col("part").isNull(), counted).otherwise(COMMON)).where("n > 1").drop("part")
 
 
-def shingle_sets(docs: DataFrame, ids: DataFrame, words: int = WORDS) -> DataFrame:
-    """Rows (doc_id, shingles) for the documents in ``ids``."""
+def shingle_sets(docs: DataFrame, ids: DataFrame, words: int = WORDS, bitmaps: bool = False) -> DataFrame:
+    """Rows (doc_id, size, shingles) for the documents in ``ids``, or with a bitmap of the shingles' hashes instead."""
+
+    def bitmap(shingles: np.ndarray) -> np.ndarray:
+        bits = np.zeros(64 * BITMAP, bool)
+        bits[(shingles >> np.uint64(40)) % np.uint64(len(bits))] = True
+        return np.packbits(bits).view(np.uint64)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column(0), _lists([shingle_set(text.as_py(), words) for text in batch.column(1)])], ["doc_id", "shingles"])
+            found = [shingle_set(text.as_py(), words) for text in batch.column(1)]
+            sizes = pa.array([len(s) for s in found], pa.int32())
+            yield pa.record_batch([batch.column(0), sizes, _lists([bitmap(s) for s in found] if bitmaps else found)], ["doc_id", "size", "shingles"])
 
     chosen = _texts(docs).join(_if_few(ids.distinct().checkpoint()), "doc_id", "left_semi")
-    return chosen.mapInArrow(sets, "doc_id long, shingles array<long>")
+    return chosen.mapInArrow(sets, "doc_id long, size int, shingles array<long>").checkpoint()
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -138,18 +149,31 @@ def _if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) with the similarity of their full sets in percent, and the size of the first.
-
-    A document ``b`` with many partners is compared in several tasks.
-    """
+def side_by_side(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with both rows of ``sets``, as left and right. A document ``b`` with many partners is met in several tasks."""
     tasks = pairs.groupBy("b").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("tasks"))
     mine = F.pmod(F.xxhash64("a"), F.col("tasks")).cast("int")
+    sets = sets.select("doc_id", F.struct("size", "shingles").alias("own"))
     left = pairs.join(tasks, "b").select("a", "b", mine.alias("task")).join(sets.toDF("a", "left"), "a")
     right = sets.toDF("b", "right").join(tasks, "b").select("b", "right", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"))
-    both = F.size(F.array_intersect("left", "right"))
-    similarity = 100 * both / (F.size("left") + F.size("right") - both)
-    return left.join(right, ["b", "task"]).select("a", "b", similarity.alias("similarity"), F.size("left").alias("size"))
+    return left.join(right, ["b", "task"])
+
+
+def compared(pairs: DataFrame, docs: DataFrame, bitmaps: DataFrame, least: int, words: int = WORDS) -> tuple[DataFrame, DataFrame]:
+    """The pairs (a, b) with a similarity of ``least`` percent or more, the similarity and the size of the first; and the sets compared.
+
+    Common shingles share their bits. So two sets have at most as many of them as common bits, and those that share a bit with others.
+    """
+    bits = lambda words: F.aggregate(words, F.lit(0), lambda total, w: total + F.bit_count(w))
+    further = [F.col(f"{side}.size") - bits(F.col(f"{side}.shingles")) for side in ("left", "right")]
+    most = bits(F.zip_with("left.shingles", "right.shingles", lambda a, b: a.bitwiseAND(b))) + F.least(*further)
+    possible = 100 * most >= least * (F.col("left.size") + F.col("right.size") - most)
+    pairs = side_by_side(pairs, bitmaps).where(possible).select("a", "b").checkpoint()
+    sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words)
+    both = F.size(F.array_intersect("left.shingles", "right.shingles"))
+    similarity = 100 * both / (F.col("left.size") + F.col("right.size") - both)
+    found = side_by_side(pairs, sets).select("a", "b", similarity.alias("similarity"), F.col("left.size").alias("size"))
+    return found.where(F.col("similarity") >= least).checkpoint(), sets
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -172,11 +196,11 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def near_hub_links(compared_with_hub: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of the documents that are near a hub but not linked to it: with each other and with those that are."""
-    family = compared_with_hub.where(F.col("similarity") >= 2 * percent - 100).withColumn("linked", F.col("similarity") >= percent)
+    """Links of the documents that are near a hub (in column b) but not linked to it: with each other and with those that are."""
+    family = compared_with_hub.withColumn("linked", F.col("similarity") >= percent)
     blocks = F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int")
     hubs = family.groupBy("b").agg(blocks.alias("blocks"), F.count_if(~F.col("linked")).alias("open")).where("open > 0")
-    family = family.join(hubs, "b").select("a", "b", "linked", "blocks", F.pmod(F.xxhash64("a"), "blocks").cast("int").alias("own")).join(sets.toDF("a", "shingles"), "a")
+    family = family.join(hubs, "b").select("a", "b", "linked", "blocks", F.pmod(F.xxhash64("a"), "blocks").cast("int").alias("own")).join(sets.select(F.col("doc_id").alias("a"), "shingles"), "a")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = family.where("not linked").select("b", F.col("own").alias("row"), every.alias("column"), "a", "shingles")
     right = family.select("b", every.alias("row"), F.col("own").alias("column"), "a", "shingles", "linked")
@@ -221,13 +245,14 @@ def hub_links(docs: DataFrame, posts: DataFrame, percent: int, words: int = WORD
 
     The hub is the document that is in most of the lists: in a group of copies, one that differs little from the others.
     """
-    sets = shingle_sets(docs, posts.select("doc_id"), words).checkpoint()
+    bitmaps = shingle_sets(docs, posts.select("doc_id"), words, bitmaps=True)
     lists = posts.groupBy("doc_id").agg(F.count("*").alias("lists"))
     posts, links = posts.join(lists, "doc_id").checkpoint(), []
     for _ in range(HUB_ROUNDS):
         hubs = posts.groupBy("shingle").agg(F.max_by("doc_id", F.struct("lists", "doc_id")).alias("hub"))
         posts = posts.join(hubs, "shingle").where("doc_id != hub")
-        found = compared(posts.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct(), sets).checkpoint()
+        pairs = posts.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+        found, sets = compared(pairs, docs, bitmaps, 2 * percent - 100, words)
         linked = found.where(F.col("similarity") >= percent).select("a", "b")
         links += [linked, near_hub_links(found, sets, percent).checkpoint()]
         posts = posts.join(linked.toDF("doc_id", "hub"), ["doc_id", "hub"], "left_anti").drop("hub").checkpoint()
@@ -248,8 +273,8 @@ def set_links(docs: DataFrame, sizes: DataFrame, copies: DataFrame, frequencies:
     known = posts.select("doc_id").distinct().join(sizes, "doc_id").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     posts = posts.where(F.col("n") <= LONG_LIST).drop("n").union(left.select("shingle", "doc_id", "need")).join(known, "doc_id")
     pairs = candidate_pairs(posts, percent).checkpoint()
-    sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words)
-    return links.union(compared(pairs, sets).where(F.col("similarity") >= percent).select("a", "b"))
+    bitmaps = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words, bitmaps=True)
+    return links.union(compared(pairs, docs, bitmaps, percent, words)[0].select("a", "b"))
 
 
 def similar_document_groups(docs: DataFrame, percent: int = 80, words: int = WORDS) -> DataFrame:
