@@ -255,7 +255,10 @@ def hub_links(docs: DataFrame, posts: DataFrame, percent: int, words: int = WORD
         found, sets = compared(pairs, docs, bitmaps, 2 * percent - 100, words)
         linked = found.where(F.col("similarity") >= percent).select("a", "b")
         links += [linked, near_hub_links(found, sets, percent).checkpoint()]
-        posts = posts.join(linked.toDF("doc_id", "hub"), ["doc_id", "hub"], "left_anti").drop("hub").checkpoint()
+        # Documents near a hub have met each other by now. They stay only in lists with some that are far from it.
+        posts = posts.join(found.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), "similarity"), ["doc_id", "hub"], "left")
+        far = posts.where("similarity is null").select("shingle").distinct()
+        posts = posts.where(F.coalesce("similarity", F.lit(0)) < percent).join(far, "shingle", "left_semi").drop("hub", "similarity").checkpoint()
     return reduce(DataFrame.union, links), posts.drop("lists")
 
 
