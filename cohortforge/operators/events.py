@@ -95,6 +95,11 @@ def window_means(in_window: DataFrame) -> DataFrame:
     )
 
 
+def window_sums(in_window: DataFrame) -> DataFrame:
+    """Sum and count per (stay, source, feature), from which the means of any rows together follow."""
+    return in_window.groupBy("stay_id", "source", "feature_name").agg(F.sum("value").alias("total"), F.count("value").alias("n_values"))
+
+
 def window_extremes(in_window: DataFrame) -> DataFrame:
     """Min, max and last value; among rows at the latest time the largest value counts as last."""
     return in_window.groupBy("stay_id", "source", "feature_name").agg(

@@ -7,19 +7,21 @@ adaptive execution, splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.session import shared_root
+
 # Default row limit for broadcasting a derived table (cohort windows, catalogs): about 2 million
 # narrow rows stay well under 100 MB on every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The table, persisted and marked for broadcast when it holds at most ``max_rows`` rows.
+    """The table, marked for broadcast when it holds at most ``max_rows`` rows.
 
-    Every partition is counted where it lies, so no rows move.
+    It is checkpointed rather than cached, so that counting it doesn't leave anything in memory that somebody has to release.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    shared_root(df.sparkSession)
+    kept = df.checkpoint()
     return F.broadcast(kept) if kept.count() <= max_rows else kept

@@ -21,6 +21,7 @@ from cohortforge.operators import features as FE
 from cohortforge.operators import groups as G
 from cohortforge.operators import organ_function as OF
 from cohortforge.operators import quality as Q
+from cohortforge.operators import survival as SV
 from cohortforge.operators.model import mortality_risk
 from cohortforge.plans.study import SEPSIS_STUDY, Study, StudyRun
 from cohortforge.session import fresh_folder, shared_root
@@ -28,8 +29,25 @@ from cohortforge.sources import versioned as V
 from cohortforge.sources.tables import TABLE_NAMES, load_tables, read_table
 
 
+# The run behind the latest report, by application id: the only one whose stages stay cached.
+_LATEST_RUN: dict[str, StudyRun] = {}
+
+
 def study_run(spark: SparkSession, data_dir: str, study: Study = SEPSIS_STUDY) -> StudyRun:
-    return StudyRun(load_tables(spark, data_dir), study)
+    """The study's stages for one report. Those cached for the report before it are released, so that a long session doesn't fill up.
+
+    An earlier report that is read again afterwards computes its stages anew.
+    """
+    release_reports(spark)
+    run = _LATEST_RUN[spark.sparkContext.applicationId] = StudyRun(load_tables(spark, data_dir), study)
+    return run
+
+
+def release_reports(spark: SparkSession) -> None:
+    """Release the stages cached for the latest report."""
+    latest = _LATEST_RUN.pop(spark.sparkContext.applicationId, None)
+    if latest:
+        latest.close()
 
 
 # ---- diagnoses and cases ------------------------------------------------------------------------
@@ -662,16 +680,33 @@ def kidney_injury_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- groups of stays ----------------------------------------------------------------------------
+# Eligible stays whether or not their admission is a case.
+COMPARISON_STUDY = SEPSIS_STUDY.with_(eligibility=CO.Eligibility(require_case=False))
+
+
+def _with_case_flag(r: StudyRun, stays: DataFrame) -> DataFrame:
+    cases = r.cases.select("hadm_id", F.lit(True).alias("is_case"))
+    return stays.join(cases, "hadm_id", "left").withColumn("is_case", F.coalesce("is_case", F.lit(False)))
+
+
 def sepsis_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stay columns and first-day features of eligible stays with and without sepsis: the study's table of controls."""
-    r = study_run(spark, data_dir, SEPSIS_STUDY.with_(eligibility=CO.Eligibility(require_case=False)))
-    cases = r.cases.select("hadm_id", F.lit(True).alias("is_case"))
-    rows = r.wide.join(cases, "hadm_id", "left").withColumn("is_case", F.coalesce("is_case", F.lit(False)))
+    r = study_run(spark, data_dir, COMPARISON_STUDY)
+    rows = _with_case_flag(r, r.wide)
     used = [(c, t) for c, t in r.wide.dtypes if c not in (*CL.ID_COLUMNS, "sepsis_flag")]
     texts = [c for c, t in used if t == "string"]
     return G.compare_groups(rows, "is_case", ("sepsis", "other"), [c for c, t in used if t != "string"], texts)
 
 
+def sepsis_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival of patients with and without sepsis from their first eligible stay on, with a log-rank test of the difference."""
+    r = study_run(spark, data_dir, COMPARISON_STUDY)
+    first = _with_case_flag(r, CO.keep_first(r.cohort, "subject_id", ("intime", "stay_id")))
+    stays = first.select("subject_id", "intime", F.when(F.col("is_case"), "sepsis").otherwise("other").alias("stay_group"))
+    times = SV.follow_up(stays, r.t["admissions"], r.t["patients"])
+    return SV.survival_curves(times, ("sepsis", "other"))
+
+
 def sepsis_phenotypes(spark: SparkSession, data_dir: str, groups: int = 4, seed: int = 42) -> DataFrame:
     """Cohort stays in four clusters by their first-day features, to look for kinds of sepsis that run a different course."""
     r = study_run(spark, data_dir)
