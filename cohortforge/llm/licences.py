@@ -105,20 +105,24 @@ def _notice_start(known: list[tuple[str, str]]) -> str:
 
 
 _START, _OPENING = _notice_start(KNOWN_LICENCES), rf"(?=\b(?:{'|'.join(OPENINGS).replace(' ', '[ \n]')})\b)"
-# A notice that starts a line ends with it or where the licence opens. One within a line was joined to the licence by wrapping; its
-# holder's name may go on in the next line of the paragraph.
-LINE_NOTICE = rf"(?m)^{_START}(?:[^\n]{{0,200}}?{_OPENING}|[^\n]*)"
-JOINED_NOTICE = rf"(?<=[^\n] ){_START}(?:[^\n]|\n(?!\n)){{0,200}}?{_OPENING}"
+# Paragraphs are parted by ¶. A notice that starts a line ends with it or where the licence opens. One within a line was joined to the licence
+# by wrapping and may go on in the next lines of the paragraph. Either may name any number of holders.
+LINE_NOTICE = rf"(?m)^{_START}(?:[^\n¶]*?{_OPENING}|[^\n¶]*)"
+JOINED_NOTICE = rf"(?<=[^\n¶] ){_START}[^¶]*?{_OPENING}"
+# A line that ends with a comma goes on in the next one, as long lists of holders do.
+CONTINUED = r",[ \t\r]*\n(?=[ \t]*[^\s])"
 
 
 def canonical_lines(text: Column) -> Column:
     """The text's lines that have a letter or digit, without copyright notices, in canonical form."""
-    text = F.lower(text)
+    text = F.regexp_replace(F.lower(text), CONTINUED, ", ")
     for other, usual in EQUIVALENTS:
         text = F.replace(text, F.lit(other), F.lit(usual))
     text = F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\n©]+", " "), " ?\n ?", "\n")
-    for notice in (r"\ball[ \n]rights[ \n]reserved\b", JOINED_NOTICE, LINE_NOTICE):
-        text = F.regexp_replace(F.trim(text), notice, "")
+    text = F.regexp_replace(F.regexp_replace(F.trim(text), r"\ball[ \n]rights[ \n]reserved\b", ""), r"\n *\n\s*", "\n¶\n")
+    # Without an opening there is nothing to look for behind each mark.
+    text = F.when(text.rlike(_OPENING), F.regexp_replace(text, JOINED_NOTICE, "")).otherwise(text)
+    text = F.translate(F.regexp_replace(F.trim(text), LINE_NOTICE, ""), "¶", "\n")
     lines = F.transform(F.split(text, "\n"), lambda line: F.trim(line))
     return F.filter(lines, lambda line: line != "")
 

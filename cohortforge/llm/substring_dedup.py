@@ -138,8 +138,9 @@ def _kept(words: int, runs: list[dict] | None, size: int) -> np.ndarray:
 
 
 def _with_runs(docs: DataFrame, size: int) -> DataFrame:
+    """Rows (doc, runs): each document as a struct, whose columns may have any names, and its runs of repeated windows."""
     runs = repeated_windows(docs, size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    return docs.join(runs.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
+    return docs.select(F.struct("*").alias("doc")).join(runs, F.col("doc.doc_id") == F.col("doc_id"), "left").select("doc", "runs")
 
 
 def removal_digests(docs: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -162,7 +163,7 @@ def removal_digests(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.string()))]
             yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    joined = _with_runs(docs.select("doc_id", F.col("text").cast("binary").alias("text")), size).select("doc_id", "text", "runs")
+    joined = _with_runs(docs.select("doc_id", F.col("text").cast("binary").alias("text")), size).select("doc.doc_id", "doc.text", "runs")
     return joined.mapInArrow(digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
@@ -183,8 +184,8 @@ def without_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         return pa.array(out, pa.string())
 
     joined = _with_runs(docs, size)
-    text = F.arrow_udf(cut, "string")(F.col("text").cast("binary"), F.col("runs"))
-    return joined.select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns))
+    text = F.arrow_udf(cut, "string")(F.col("doc.text").cast("binary"), F.col("runs"))
+    return joined.select(*(text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns))
 
 
 def document_removals(spark: SparkSession, data_dir: str) -> DataFrame:

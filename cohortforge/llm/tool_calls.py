@@ -33,10 +33,15 @@ _ACCEPTED = {
 
 
 def _arguments(calls: DataFrame) -> DataFrame:
-    """One row per top-level argument of each call: (conv_id, call_id, at, tool, parameter, kind, uses)."""
+    """One row per top-level argument of each call: (conv_id, call_id, at, tool, parameter, kind, uses).
+
+    A number without a fraction is whole, however it is written.
+    """
     objects = calls.where("schema_of_variant(parsed) like 'OBJECT%'")
     return calls.sparkSession.sql(
-        """SELECT conv_id, call_id, at, tool, key AS parameter, schema_of_variant(value) AS kind,
+        """SELECT conv_id, call_id, at, tool, key AS parameter,
+                  if(schema_of_variant(value) rlike '^(DECIMAL|DOUBLE)' AND try_variant_get(value, '$', 'double') % 1 = 0,
+                     'BIGINT', schema_of_variant(value)) AS kind,
                   regexp_extract(try_variant_get(value, '$', 'string'), '^result:(.+)$', 1) AS uses
            FROM {objects}, LATERAL variant_explode(parsed)""",
         objects=objects,
@@ -154,7 +159,7 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
         .when(F.col("result").isNull(), "no result")
         .when(F.col("result.early"), "result before call")
     )
-    parts = [("arguments", F.to_json("parsed")), ("id", _quoted("call_id")), ("name", _quoted("tool")), ("result", _quoted("result.content"))]
+    parts = [("arguments", _canonical("parsed")), ("id", _quoted("call_id")), ("name", _quoted("tool")), ("result", _quoted("result.content"))]
     line = F.concat(F.lit("{"), F.concat_ws(",", *(F.concat(F.lit(f'"{k}":'), v) for k, v in parts)), F.lit("}"))
     rows = linked.select(*NAME, "step", "turn", problem.alias("problem"), line.alias("exchange"))
     rows = rows.withColumn("exchange", F.when(F.col("problem").isNull(), F.col("exchange")))
@@ -169,6 +174,15 @@ def linked_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
     return rows
 
 
+# JSON strings, which stay as they are, and zeros that end a fraction.
+_STRING_OR_ZEROS = r'''("(?:[^"\\]++|\\.)*+")|(\.\d*?[1-9])0+(?!\d)|\.0+(?!\d)'''
+
+
+def _canonical(parsed: str) -> Column:
+    """The value as JSON, with keys in order and equal numbers written alike (from ten million on, as long as they use an exponent or none)."""
+    return F.regexp_replace(F.to_json(parsed), _STRING_OR_ZEROS, "$1$2")
+
+
 def _quoted(column: str) -> Column:
     """The column's text as a JSON string, or null."""
     array = F.to_json(F.array(F.col(column)))
