@@ -29,7 +29,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without an id cannot be grouped and all stay."""
     named = docs.where("doc_id is not null")
     kept = near_duplicate_groups(named, SIMILARITY_PERCENT).where("kept").select("doc_id")
-    return named.join(kept, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
+    return named.join(kept, named["doc_id"] == kept["doc_id"], "left_semi").union(docs.where("doc_id is null"))
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
