@@ -7,9 +7,10 @@ The split points come from histograms: each pass adds up the bytes per bin for a
 looks closer into the bin that holds the split point. The planner sees only bin totals, whose number depends
 on the shards, not on the documents.
 
-The coordinates depend on the text and its language, with a text hash to order documents that agree in them. So copies
-of a text lie together and share a shard, unless they are more than a small part of one. Copies of such a text
-are ordered by a hash of their ids and can be divided.
+The coordinates are the text's length and the share of its bytes that go beyond one per character, which tells languages and scripts apart.
+They depend on the text alone, with a text hash to order documents that agree in them. So copies of a text lie together and share a shard,
+whatever their other columns hold, unless they are more than a small part of one. Copies of such a text are ordered by a hash of their ids
+and can be divided.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ TOLERANCE = 0.001
 # Copies of one text that together exceed this part of a shard may be divided.
 HEAVY = 1 / 32
 SLOT_GROUP_ROWS = 50_000
-DIMENSIONS = ("language", "length")
+DIMENSIONS = ("letters", "length")
 
 
 @dataclass
@@ -61,7 +62,7 @@ def located_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("copy"),
-        F.pmod(F.xxhash64(F.coalesce("lang", F.lit(""))), F.lit(1024)).alias("language_code"),
+        F.floor(1024 * (F.octet_length(text) - F.char_length(text)) / F.greatest(F.octet_length(text), F.lit(1))).cast("long").alias("accents"),
     ).checkpoint()
     total = rows.agg(F.sum("size")).first()[0] or 0
     # At most shards / HEAVY texts can be this heavy.
@@ -74,7 +75,7 @@ def located_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         "doc_id",
         "size",
         "text_crc32",
-        (F.col("language_code") * (1 << 32) + order).alias("language"),
+        (F.col("accents") * (1 << 32) + order).alias("letters"),
         (length * (1 << 32) + order).alias("length"),
     ).checkpoint()
 
@@ -124,8 +125,8 @@ def sharded_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Each document's shard and its place there: (doc_id, size, text_crc32, law, shard, slot, grown_shard).
 
     ``size`` is the text's UTF-8 bytes and a fixed 16 for the row; shards are nearly equal in it. ``slot`` counts from 0 without
-    gaps. ``grown_shard`` is null, as adding a shard moves every boundary. A null text counts as empty and a null language as a
-    language of its own. Only ``doc_id``, ``text`` and ``lang`` are read. An empty table gives no rows.
+    gaps. ``grown_shard`` is null, as adding a shard moves every boundary. A null text counts as empty. Only
+    ``doc_id`` and ``text`` are read. Repeated rows are placed like other copies. An empty table gives no rows.
     """
     shared_root(docs.sparkSession)
     rows, root, extent = located_documents(docs, shards), Node(0, shards), None
