@@ -19,6 +19,7 @@ from cohortforge.operators import cohort as CO
 from cohortforge.operators import events as E
 from cohortforge.operators import features as FE
 from cohortforge.operators import groups as G
+from cohortforge.operators import monitoring as M
 from cohortforge.operators import organ_function as OF
 from cohortforge.operators import quality as Q
 from cohortforge.operators import survival as SV
@@ -679,6 +680,13 @@ def kidney_injury_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return OF.kidney_injury(r.cohort, r.t["labevents"], r.t["d_labitems"])
 
 
+def stay_monitoring_episodes(spark: SparkSession, data_dir: str, gap_hours: float = 4) -> DataFrame:
+    """Stretches of each ICU stay without a gap of more than ``gap_hours`` between charted readings: what lies between went unmonitored."""
+    r = study_run(spark, data_dir)
+    (chart,) = [s for s in r.study.sources if s.name == "chart"]
+    return M.monitoring_episodes(M.episodes_by_stay(M.stay_readings(r.catalogued(chart), r.t["icustays"]), gap_hours))
+
+
 # ---- groups of stays ----------------------------------------------------------------------------
 # Eligible stays whether or not their admission is a case.
 COMPARISON_STUDY = SEPSIS_STUDY.with_(eligibility=CO.Eligibility(require_case=False))
