@@ -7,6 +7,8 @@ are filled with the four-letter text ``null``; numeric columns with their exact
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +29,8 @@ def _is_double(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))
 
 
-def _q(name: str) -> str:
+def quoted(name: str) -> str:
+    """The name as Spark reads it in an expression, whatever characters it has."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -45,7 +48,7 @@ def missing_rate_row(df: DataFrame, ids: tuple[str, ...] = ID_COLUMNS) -> DataFr
     cols = [c for c in df.columns if c not in ids]
     if not cols:
         return df.agg(F.count("*").alias("_n")).select()
-    return df.agg(*[F.avg(is_missing(F.col(_q(c)), _is_double(df, c)).cast("double")).alias(c) for c in cols])
+    return df.agg(*[F.avg(is_missing(F.col(quoted(c)), _is_double(df, c)).cast("double")).alias(c) for c in cols])
 
 
 def missing_rates(df: DataFrame, ids: tuple[str, ...] = ID_COLUMNS) -> DataFrame:
@@ -56,7 +59,7 @@ def missing_rates(df: DataFrame, ids: tuple[str, ...] = ID_COLUMNS) -> DataFrame
         return row.select(F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("long").alias("position"),
                           F.lit(None).cast("double").alias("missing_rate")).where(F.lit(False))
     cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit(p).cast("long").alias("position"), F.col(_q(c)).alias("missing_rate"))
+        F.struct(F.lit(c).alias("column_name"), F.lit(p).cast("long").alias("position"), F.col(quoted(c)).alias("missing_rate"))
         for p, c in cols
     ])
     return row.select(F.inline(cells))
@@ -81,7 +84,7 @@ def dense_report(df: DataFrame, rates: DataFrame, threshold: float, ids: tuple[s
 
 
 def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).cast("double").alias("value")) for c in columns])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(quoted(c)).cast("double").alias("value")) for c in columns])
     return df.select(F.inline(cells)).where(is_present(F.col("value")))
 
 
@@ -118,8 +121,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], share: float, accuracy: i
     if not columns:
         return names.withColumn("quantile_value", F.lit(None).cast("double"))
     if n_rows is not None and n_rows <= single_pass_rows:
-        row = df.agg(*[F.percentile(null_if_nan(F.col(_q(c)).cast("double")), F.lit(share)).alias(c) for c in columns])
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).cast("double").alias("quantile_value"))
+        row = df.agg(*[F.percentile(null_if_nan(F.col(quoted(c)).cast("double")), F.lit(share)).alias(c) for c in columns])
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(quoted(c)).cast("double").alias("quantile_value"))
                           for c in columns])
         return row.select(F.inline(cells))
     vals = _long_values(df, columns)
@@ -174,16 +177,44 @@ def exact_quantiles(df: DataFrame, columns: list[str], share: float, accuracy: i
     return names.join(found, "column_name", "left")
 
 
+@dataclass(frozen=True)
+class Scale:
+    """How a column's values are cut at both ends, then brought to mean 0 and deviation 1."""
+
+    low: float
+    high: float
+    mean: float
+    deviation: float
+
+    def cut(self, value: Column) -> Column:
+        value = null_if_nan(value.cast("double"))
+        return F.when(value < self.low, self.low).when(value > self.high, self.high).otherwise(value)
+
+    def scaled(self, value: Column) -> Column:
+        return (self.cut(value) - self.mean) / self.deviation
+
+
+def value_scales(df: DataFrame, columns: list[str], n_rows: int | None = None, tail: float = 0.01) -> dict[str, Scale]:
+    """The scale of each column that has a value. ``tail`` is the share cut at either end; a column of one value then has deviation 0."""
+    ends = [{r.column_name: r.quantile_value for r in exact_quantiles(df, columns, share, n_rows=n_rows).collect()} for share in (tail, 1 - tail)]
+    cuts = {c: Scale(ends[0][c], ends[1][c], 0.0, 1.0) for c in columns if ends[0].get(c) is not None}
+    if not cuts:
+        return {}
+    cells = [F.struct(F.avg(s.cut(F.col(quoted(c)))), F.stddev_pop(s.cut(F.col(quoted(c))))) for c, s in cuts.items()]
+    moments = df.agg(F.array(*cells).alias("moments")).first().moments
+    return {c: replace(s, mean=m, deviation=d) if s.low < s.high else replace(s, mean=s.low, deviation=0.0) for (c, s), (m, d) in zip(cuts.items(), moments)}
+
+
 def approx_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
     """(column_name, median_value) from mergeable quantile sketches; rank error at most n/accuracy."""
     spark = df.sparkSession
     if not columns:
         return spark.createDataFrame([], "column_name string, median_value double")
     row = df.agg(*[
-        F.percentile_approx(F.when(is_present(F.col(_q(c)).cast("double")), F.col(_q(c)).cast("double")), 0.5, accuracy).alias(c)
+        F.percentile_approx(F.when(is_present(F.col(quoted(c)).cast("double")), F.col(quoted(c)).cast("double")), 0.5, accuracy).alias(c)
         for c in columns
     ])
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(_q(c)).cast("double").alias("median_value")) for c in columns])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(quoted(c)).cast("double").alias("median_value")) for c in columns])
     return row.select(F.inline(cells))
 
 
@@ -193,9 +224,9 @@ def impute_numeric(df: DataFrame, medians: dict[str, float | None], gapped: set[
     for c in df.columns:
         if c in medians and c in gapped:
             fill = F.lit(medians[c]).cast("double")
-            out.append(F.coalesce(null_if_nan(F.col(_q(c)).cast("double")), fill).alias(c))
+            out.append(F.coalesce(null_if_nan(F.col(quoted(c)).cast("double")), fill).alias(c))
         else:
-            out.append(F.col(_q(c)))
+            out.append(F.col(quoted(c)))
     return df.select(*out)
 
 
@@ -203,7 +234,7 @@ def impute_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """Categorical and text columns as text with gaps replaced by the text ``null``; values otherwise unchanged."""
     cols = set(columns)
     return df.select(*[
-        F.coalesce(F.col(_q(c)).cast("string"), F.lit(TEXT_FILL)).alias(c) if c in cols else F.col(_q(c)) for c in df.columns
+        F.coalesce(F.col(quoted(c)).cast("string"), F.lit(TEXT_FILL)).alias(c) if c in cols else F.col(quoted(c)) for c in df.columns
     ])
 
 
@@ -227,7 +258,7 @@ def wide_cells(df: DataFrame, ids: tuple[str, ...] = ID_COLUMNS) -> DataFrame:
             F.lit(c).alias("column_name"),
             F.lit(p).cast("long").alias("position"),
             F.lit(dt.simpleString()).alias("column_type"),
-            (F.col(_q(c)) if text else F.lit(None).cast("string")).alias("text_value"),
-            (F.lit(None).cast("double") if text else null_if_nan(F.col(_q(c)).cast("double"))).alias("number_value"),
+            (F.col(quoted(c)) if text else F.lit(None).cast("string")).alias("text_value"),
+            (F.lit(None).cast("double") if text else null_if_nan(F.col(quoted(c)).cast("double"))).alias("number_value"),
         ))
     return df.select(*keep_ids, F.inline(F.array(*structs)))

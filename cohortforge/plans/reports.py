@@ -24,6 +24,7 @@ from cohortforge.operators import organ_function as OF
 from cohortforge.operators import quality as Q
 from cohortforge.operators import survival as SV
 from cohortforge.operators.model import mortality_risk
+from cohortforge.operators.regression import hidden_value_errors
 from cohortforge.plans.study import SEPSIS_STUDY, Study, StudyRun
 from cohortforge.session import fresh_folder, shared_root
 from cohortforge.sources import versioned as V
@@ -407,6 +408,17 @@ def study_dataset(spark: SparkSession, data_dir: str, root: str | None = None, s
     return CL.wide_cells(r.dataset)
 
 
+def regression_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study dataset as cells, with gaps of features filled from the stay's other features instead of by medians."""
+    return CL.wide_cells(study_run(spark, data_dir, SEPSIS_STUDY.with_(regress_features=True)).dataset)
+
+
+def imputation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well regression and medians find hidden feature values again: mean squared errors per feature, in squared deviations."""
+    r = study_run(spark, data_dir)
+    return hidden_value_errors(r.dense, r.dense_features)
+
+
 def study_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the study, write its output, and return the one-row summary."""
     r = study_run(spark, data_dir)

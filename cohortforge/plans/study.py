@@ -27,6 +27,7 @@ from cohortforge.operators import cleaning as CL
 from cohortforge.operators import cohort as CO
 from cohortforge.operators import events as E
 from cohortforge.operators import features as FE
+from cohortforge.operators.regression import impute_by_regression
 from cohortforge.operators.sizing import DEFAULT_BROADCAST_ROWS
 from cohortforge.session import shared_root
 from cohortforge.sources import versioned as V
@@ -68,6 +69,8 @@ class Study:
     on_ambiguous: str = "feed_all"
     exact_medians: bool = True
     median_accuracy: int = 10_000
+    # Fill gaps of features from a stay's other features instead of by medians.
+    regress_features: bool = False
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 
     def with_(self, **changes) -> "Study":
@@ -264,10 +267,22 @@ class StudyRun:
     def category_imputed(self) -> DataFrame:
         return CL.impute_text(self.dense, self.text_columns)
 
+    @cached_property
+    def dense_features(self) -> list[str]:
+        return [c for c in self.feature_names if c in self.kept_columns]
+
+    def regression_imputed(self) -> DataFrame:
+        """Gaps of features predicted from the stay's other features, those of other numeric columns as medians."""
+        features = [c for c in self.dense_features if c in self.gapped]
+        medians = {c: m for c, m in self.medians().items() if c not in features}
+        filled = impute_by_regression(CL.impute_numeric(self.dense, medians, self.gapped), self.dense_features)
+        return filled.select(*[F.col(CL.quoted(c)) for c in self.kept_columns])
+
     @cached_property
     def dataset(self) -> DataFrame:
-        """The cleaned dataset: dense columns, text gaps as 'null', numeric gaps as exact medians."""
-        return self._keep(CL.impute_text(self.median_imputed(), self.text_columns))
+        """The cleaned dataset: dense columns, text gaps as 'null', numeric gaps as exact medians or, if the study says so, by regression."""
+        numeric = self.regression_imputed() if self.study.regress_features else self.median_imputed()
+        return self._keep(CL.impute_text(numeric, self.text_columns))
 
     @cached_property
     def summary(self) -> DataFrame:
