@@ -78,12 +78,22 @@ def _regressions(products: np.ndarray) -> np.ndarray:
 
 
 def fit_gaps(points: DataFrame, n_columns: int, rounds: int = 200) -> np.ndarray:
-    """Weights under which every gap equals its prediction; ``points`` has an array ``x`` of scaled values, NaN where missing."""
+    """Weights under which every gap equals its prediction; ``points`` has an array ``x`` of scaled values, NaN where missing.
+
+    Taking each round's weights as they are can swing between two states for very long. So the next start is the mixture of the last rounds
+    whose moves cancel out best (Anderson acceleration).
+    """
     weights = np.zeros((n_columns, n_columns + 1))
+    found, moves = [], []
     for _ in range(rounds):
-        before, weights = weights, _regressions(_products(points, weights))
-        if np.abs(weights - before).sum(axis=1).max() < STILL:
-            return weights
+        new = _regressions(_products(points, weights))
+        if np.abs(new - weights).sum(axis=1).max() < STILL:
+            return new
+        found, moves = [*found[-7:], new.ravel()], [*moves[-7:], (new - weights).ravel()]
+        weights = new
+        if len(moves) > 1:
+            share = np.linalg.lstsq(np.diff(moves, axis=0).T, moves[-1], rcond=None)[0]
+            weights = new - (share @ np.diff(found, axis=0)).reshape(new.shape)
     raise RuntimeError(f"the regressions still change after {rounds} rounds")
 
 

@@ -58,6 +58,16 @@ def test_hidden_values_are_found_better_than_by_medians(spark):
         assert 80 < n_hidden < 150 and regression < 0.6 * median
 
 
+def test_many_columns_of_few_rows_come_to_a_stand(spark):
+    """Taken round by round, the weights of this table swing between two states."""
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(60, 4)) @ rng.normal(size=(4, 20)) + rng.normal(size=(60, 20))
+    x[rng.random(x.shape) < 0.55] = np.nan
+    names = [f"v{j}" for j in range(20)]
+    df = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)], ", ".join(["stay_id long", *[f"{c} double" for c in names]]))
+    assert not np.isnan(np.array(impute_by_regression(df, names).drop("stay_id").collect())).any()
+
+
 def test_constant_and_empty_columns(spark):
     rows = [(1, None, "x", 5.0, None), (2, None, "y", None, 1.0), (3, None, "z", 5.0, 3.0)]
     found = rows_of(impute_by_regression(spark.createDataFrame(rows, SCHEMA), COLUMNS))
