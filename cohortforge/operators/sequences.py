@@ -58,3 +58,19 @@ def previous_in_key(df: DataFrame, key: str, order: tuple[str, ...], carry: tupl
         *[F.col(c) for c in df.columns],
         *[prev[f"c{i}"].alias(prefix + c) for i, c in enumerate(carry)],
     )
+
+
+def number_in_key(df: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], partitions: int | None = None) -> DataFrame:
+    """``df`` with ``number``: the row's place within its keys, from 1, in ascending ``order``. Keys must not be null.
+
+    As above, a large key is spread over range partitions. Each counts its own rows, and the places go on from the counts of earlier ones.
+    """
+    shared_root(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(*keys, "_part").agg(F.count("*").alias("_n"))
+    starts = counts.select(*keys, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    here = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order))
+    rows = ranged.withColumn("_here", here).join(starts, [*keys, "_part"])
+    return rows.select(*df.columns, (F.col("_start") + F.col("_here")).alias("number"))

@@ -19,6 +19,7 @@ from cohortforge.operators import cohort as CO
 from cohortforge.operators import events as E
 from cohortforge.operators import features as FE
 from cohortforge.operators import groups as G
+from cohortforge.operators import matching as MA
 from cohortforge.operators import monitoring as M
 from cohortforge.operators import organ_function as OF
 from cohortforge.operators import quality as Q
@@ -718,6 +719,26 @@ def sepsis_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.compare_groups(rows, "is_case", ("sepsis", "other"), [c for c, t in used if t != "string"], texts)
 
 
+MATCHED_ON = (["anchor_age"], ["gender", "race", "insurance", "admission_type", "admission_location", "first_careunit"])
+
+
+def _stays_and_pairs(spark: SparkSession, data_dir: str, caliper: float) -> tuple[DataFrame, DataFrame]:
+    r = study_run(spark, data_dir, COMPARISON_STUDY)
+    stays = _with_case_flag(r, r.cohort)
+    return stays, MA.match_pairs(MA.propensity_scores(stays, "is_case", *MATCHED_ON), caliper)
+
+
+def matched_controls(spark: SparkSession, data_dir: str, caliper: float = 0.02) -> DataFrame:
+    """Eligible stays with sepsis, each paired with a like stay of another patient without it, so that outcomes can be compared."""
+    return _stays_and_pairs(spark, data_dir, caliper)[1].withColumnRenamed("member", "sepsis").select("stay_id", "sepsis", "score", "matched_stay_id")
+
+
+def matched_control_balance(spark: SparkSession, data_dir: str, caliper: float = 0.02) -> DataFrame:
+    """How far stays with and without sepsis differ in what they are matched on, before and after matching."""
+    stays, pairs = _stays_and_pairs(spark, data_dir, caliper)
+    return MA.matching_balance(stays, pairs, "is_case", *MATCHED_ON)
+
+
 def sepsis_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival of patients with and without sepsis from their first eligible stay on, with a log-rank test of the difference."""
     r = study_run(spark, data_dir, COMPARISON_STUDY)
