@@ -59,7 +59,7 @@ def test_hidden_values_are_found_better_than_by_medians(spark):
 
 
 def test_many_columns_of_few_rows_come_to_a_stand(spark):
-    """Taken round by round, the weights of this table swing between two states."""
+    """Taken as each round finds them, the weights of this table still change after 200 rounds."""
     rng = np.random.default_rng(1)
     x = rng.normal(size=(60, 4)) @ rng.normal(size=(4, 20)) + rng.normal(size=(60, 20))
     x[rng.random(x.shape) < 0.55] = np.nan
