@@ -24,13 +24,9 @@ checkpoint protocol.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortforge.functions import hours_after
 from cohortforge.functions.expressions import seconds_between
@@ -87,24 +83,12 @@ def with_deadline(rows: DataFrame, hours: float) -> DataFrame:
     }).drop("storetime", "window_start")
 
 
-def _milliseconds(time: Column) -> Column:
-    """Whole milliseconds since 1970, the time taken as UTC."""
-    return F.floor(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time) * 1000).cast("long")
+def _instant(time: Column) -> Column:
+    """The time taken as UTC, as the instant that a watermark needs."""
+    return F.timestamp_micros(F.round(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time) * 1_000_000).cast("long"))
 
 
-def _add_or_emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    stay_id, source, feature, deadline = key
-    if state.hasTimedOut:
-        total, count = state.get
-        state.remove()
-        yield pd.DataFrame({"stay_id": [stay_id], "source": [source], "feature_name": [feature], "mean_value": [total / count], "n_values": [count]})
-        return
-    total, count = state.get if state.exists else (0.0, 0)
-    for batch in batches:
-        total, count = total + float(batch["value"].sum()), count + len(batch)
-    if source:  # the clock's own rows have none
-        state.update((total, count))
-        state.setTimeoutTimestamp(int(deadline))
+WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 
 
 def final_means_stream(rows: DataFrame, clock: DataFrame) -> DataFrame:
@@ -113,17 +97,22 @@ def final_means_stream(rows: DataFrame, clock: DataFrame) -> DataFrame:
     ``rows`` come from ``with_deadline``; those past their deadline don't count. ``clock`` is a stream of times in a column
     ``arrival``: each says that all rows up to it have been delivered, at the latest in the same micro-batch. A time after the last
     deadline emits all stays that are still open.
+
+    Rows are grouped by their deadline too, so the watermark closes a group when it has passed that. It has to follow the clock, not the
+    deadlines, which lie ahead. Of several watermarks Spark takes the smallest: the clock has one of its own, and its times are also
+    among the rows, whose watermark is therefore never behind the clock's.
     """
-    ticks = clock.select(
-        F.lit(0).cast("long").alias("stay_id"), F.lit("").alias("source"), F.lit("").alias("feature_name"),
-        F.lit(0).cast("long").alias("deadline"), F.lit(0.0).alias("value"), "arrival",
-    )
-    counted = rows.where("arrival <= deadline").withColumn("deadline", _milliseconds(F.col("deadline")) + 1).select(ticks.columns)
-    timed = counted.unionByName(ticks).withColumn("arrival", F.timestamp_millis(_milliseconds(F.col("arrival")) + 1))
-    return timed.withWatermark("arrival", "1 millisecond").groupBy(*MEANS_KEYS, "deadline").applyInPandasWithState(
-        _add_or_emit, "stay_id long, source string, feature_name string, mean_value double, n_values long",
-        "total double, n long", "append", GroupStateTimeout.EventTimeTimeout,
-    )
+    if rows.sparkSession.conf.get(WATERMARK_POLICY) != "min":
+        raise ValueError(f"final means need {WATERMARK_POLICY} to be min")
+    # Watermarks are whole milliseconds. A row that arrives at the very moment of its deadline still counts.
+    closes = _instant(F.col("deadline")) + F.expr("interval 1 millisecond")
+    counted = rows.where("arrival <= deadline").select(*MEANS_KEYS, closes.alias("closes"), "value")
+    keys = [F.lit(None).cast(counted.schema[c].dataType).alias(c) for c in MEANS_KEYS]
+    ticks = clock.select(*keys, _instant(F.col("arrival")).alias("closes"), F.lit(None).cast("double").alias("value"))
+    timed = counted.unionByName(ticks).withWatermark("closes", "0 seconds").unionByName(ticks.withWatermark("closes", "0 seconds"))
+    means = timed.groupBy(*MEANS_KEYS, "closes").agg(F.avg("value").alias("mean_value"), F.count("value").alias("n_values"))
+    # The clock's own groups hold no values. A test of the keys would be moved before the watermarks and stop the clock.
+    return means.where("n_values > 0").drop("closes")
 
 
 def quarantine_stream(streams: dict[str, DataFrame], inputs) -> DataFrame:
@@ -175,8 +164,10 @@ def current_rows(spark: SparkSession, table: str, keys: tuple[str, ...] = MEANS_
     return latest.select(*keys, "latest.*")
 
 
-def append_rows(rows: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each arriving row once to a Parquet table."""
+def append_rows(rows: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                partition_by: tuple[str, ...] = ()) -> StreamingQuery:
+    """Append each arriving row once to a Parquet table, in folders by the columns ``partition_by``."""
     w = rows.writeStream.outputMode("append").format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+    w = w.partitionBy(*partition_by) if partition_by else w
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()

@@ -1,5 +1,6 @@
 """Chart events arriving as a stream, with a stop and restart, end equal to the batch means."""
 
+import datetime as dt
 import glob
 import os
 
@@ -55,8 +56,6 @@ def _write_arrival(spark, rows, arrivals, stage, name):
 
 def test_a_stop_during_a_write_loses_nothing(spark, tmp_path, monkeypatch):
     """The job dies after part of its second batch is written; a restart must give the means over all rows."""
-    import datetime as dt
-
     chart = next(s for s in STUDY_SOURCES if s.name == "chart")
     d1, d2 = dt.datetime(2180, 1, 1, 6), dt.datetime(2180, 2, 1, 6)
     windows = spark.createDataFrame(
@@ -91,3 +90,29 @@ def test_a_stop_during_a_write_loses_nothing(spark, tmp_path, monkeypatch):
     run()
     got = rows_of(S.current_rows(spark, table), ["stay_id", "source", "feature_name", "mean_value", "n_values"])
     assert got == [(1, "chart", "heart_rate", 100.0, 3), (2, "chart", "heart_rate", 65.0, 2)]
+
+
+def test_final_means_come_once_when_the_clock_has_passed_their_deadline(spark, tmp_path):
+    """Made-up rows of two stays with deadlines at 10 and 12 o'clock; after each delivery the stopped query starts again."""
+    def at(hour):
+        return dt.datetime(2180, 1, 1) + dt.timedelta(hours=hour)
+
+    schema = "stay_id long, source string, feature_name string, value double, arrival timestamp_ntz, deadline timestamp_ntz"
+    deliveries = [
+        ([(1, 80.0, 8, 10), (1, 90.0, 9, 10), (2, 60.0, 9, 12)], 9.5, []),
+        ([(1, 100.0, 10, 10)], 10, []),
+        ([], 11, [(1, 90.0, 3)]),
+        ([(2, 70.0, 11.5, 12), (2, 999.0, 12.5, 12), (1, 999.0, 11.5, 10)], 13, [(1, 90.0, 3), (2, 65.0, 2)]),
+    ]
+    for rows, clock, want in deliveries:
+        rows = [(stay, "chart", "heart_rate", value, at(arrival), at(deadline)) for stay, value, arrival, deadline in rows]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{tmp_path}/rows")
+        spark.createDataFrame([(at(clock),)], "arrival timestamp_ntz").write.mode("append").parquet(f"{tmp_path}/clock")
+        streams = [spark.readStream.schema(s).parquet(f"{tmp_path}/{n}") for n, s in (("rows", schema), ("clock", "arrival timestamp_ntz"))]
+        means = S.final_means_stream(*streams)
+        S.append_rows(means, f"{tmp_path}/means", f"{tmp_path}/checkpoint").awaitTermination()
+        got = spark.read.schema(means.schema).parquet(f"{tmp_path}/means")
+        assert rows_of(got, ["stay_id", "mean_value", "n_values"]) == want
+    # Sums and counts stay in Spark: a Python call for each stay and feature would take most of the time.
+    assert "Python" not in means._jdf.queryExecution().analyzed().toString()
+    assert "Pandas" not in means._jdf.queryExecution().analyzed().toString()
