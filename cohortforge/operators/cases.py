@@ -7,6 +7,8 @@ the code version and the diagnosis priority, so a secondary diagnosis counts lik
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,14 @@ SEPSIS_TITLE_TERMS: tuple[str, ...] = ("sepsis", "septicemia", "septic shock")
 
 
 def matched_prefix(normalized: Column, prefixes: tuple[str, ...]) -> Column:
-    """The first prefix the normalised code starts with, else null."""
-    return F.coalesce(*[F.when(normalized.startswith(p), F.lit(p)) for p in prefixes], F.lit(None).cast("string"))
+    """The first prefix the normalised code starts with, else null.
+
+    One pattern holds all prefixes, as Spark would normalise the code again for each separate test.
+    """
+    if not prefixes:
+        return F.lit(None).cast("string")
+    pattern = "^(" + "|".join(re.escape(p) for p in prefixes) + ")"
+    return F.when(normalized.rlike(pattern), F.regexp_extract(normalized, pattern, 1))
 
 
 def matched_term(title: Column, terms: tuple[str, ...]) -> Column:
@@ -63,15 +71,15 @@ def flag_diagnoses(
     planner broadcasts it when its file statistics are under the broadcast threshold and falls
     back to a sort-merge join otherwise.
     """
-    titles = dictionary.select("icd_code", "icd_version", "long_title").distinct()
+    by_title = matched_term(F.col("long_title"), terms).isNotNull()
+    titles = dictionary.select("icd_code", "icd_version", "long_title").distinct().withColumn("by_title", by_title)
     joined = diagnoses.select("subject_id", "hadm_id", "seq_num", "icd_code", "icd_version").join(
         titles, ["icd_code", "icd_version"], "left"
     )
     by_code = matched_prefix(normalize_code(F.col("icd_code")), prefixes).isNotNull()
-    by_title = F.coalesce(matched_term(F.col("long_title"), terms).isNotNull(), F.lit(False))
     return joined.select(
         "subject_id", "hadm_id", "seq_num", "icd_code", "icd_version", "long_title",
-        by_code.alias("by_code"), by_title.alias("by_title"),
+        by_code.alias("by_code"), F.coalesce("by_title", F.lit(False)).alias("by_title"),
     ).withColumn("is_case", F.col("by_code") | F.col("by_title"))
 
 

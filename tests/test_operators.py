@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortforge.functions import hours_after, normalize_code
+from cohortforge.operators import cases as C
 from cohortforge.operators import cleaning as CL
 from cohortforge.operators import cohort as CO
 from cohortforge.operators import events as E
@@ -25,6 +26,27 @@ def test_normalize_code_laws(spark):
     assert once.collect() == twice.collect()
 
 
+def test_codes_are_normalised_once_for_all_prefixes(spark):
+    df = spark.createDataFrame([("a41.9",), ("A4",), ("038",), (None,), ("xA41",)], "icd_code string")
+    code = normalize_code(F.col("icd_code"))
+
+    def found(*prefixes):
+        return [r[0] for r in df.select(C.matched_prefix(code, prefixes)).collect()]
+
+    assert found("A41", "A4", "038") == ["A41", "A4", "038", None, None]
+    assert found("A4", "A41", "A.") == ["A4", "A4", None, None, None]
+    assert found("") == [""] * 5 and found() == [None] * 5
+    diagnoses = df.selectExpr("1L subject_id", "1L hadm_id", "1L seq_num", "icd_code", "'10' icd_version")
+    titles = spark.createDataFrame([("A4", "10", "Sepsis")], "icd_code string, icd_version string, long_title string")
+    flagged = C.flag_diagnoses(diagnoses, titles, ("A41", "038", "R65", "785"))
+    assert {r.icd_code: (r.by_code, r.by_title, r.is_case) for r in flagged.collect()} == {
+        "a41.9": (True, False, True), "A4": (False, True, True), "038": (True, False, True),
+        None: (False, False, False), "xA41": (False, False, False),
+    }
+    plan = C.case_admissions(flagged)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") <= 2
+
+
 STAY_ROWS = [
     (1, 10, 100, "MICU", "SICU", dt.datetime(2180, 1, 1, 6), dt.datetime(2180, 1, 3), 2.0),
     (1, 10, 100, "MICU", "CCU", dt.datetime(2180, 1, 1, 6), dt.datetime(2180, 1, 3), 2.0),
